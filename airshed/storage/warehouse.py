@@ -138,18 +138,34 @@ class Warehouse:
         self.replace(table, df, run_id, partition_by)
         return True
 
-    def upsert(self, table: str, source: DataFrame, keys: Sequence[str], run_id: str, check_unique: bool = True) -> Commit:
-        """Keyed upsert: create from ``source`` on the first run, else merge by ``keys``.
-
-        A repeated non-NULL key in ``source`` raises before anything is written.
+    def upsert(
+        self,
+        table: str,
+        source: DataFrame,
+        keys: Sequence[str],
+        run_id: str,
+        check_unique: bool = True,
+        initial: DataFrame | None = None,
+    ) -> Commit:
+        """Keyed upsert of ``source`` into the table.
+
+        Without a committed table the target is ``initial`` (rows stored by an
+        earlier system), or nothing, in which case the table is created from
+        ``source``. A repeated non-NULL key in ``source`` raises before
+        anything is written.
         """
         if check_unique:
             require_unique_keys(source, keys, f"source of {table}")
-        if not self.exists(table):
+        target = self.read(table) if self.exists(table) else initial
+        if target is None:
             return self.replace(table, source, run_id)
-        merged = upsert_by_key(self.read(table).select(*source.columns), source, keys)
+        merged = upsert_by_key(target.select(*source.columns), source, keys)
         return self.replace(table, merged, run_id)
 
+    def read_or(self, table: str, initial: DataFrame) -> DataFrame:
+        """The committed table, or ``initial`` when none is committed yet."""
+        return self.read(table) if self.exists(table) else initial
+
     def done_in_run(self, table: str, run_id: str) -> bool:
         commit = self._current.get(table)
         return commit is not None and commit.run_id == run_id
