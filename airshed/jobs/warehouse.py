@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.jobs.base_sql import BASE_SQL, integer_sql
 from airshed.jobs.inputs import Inputs
 from airshed.operators.keys import require_unique_keys
 from airshed.plans import marts, readings, sheets, stations
@@ -277,3 +278,43 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+# For the jobs, the SQL states the rows of the table the job leaves behind.
+
+LOAD_REGIONS_SQL = f"SELECT {integer_sql('region_id')} AS region_id, region_name FROM region_sheet"
+
+LOAD_PROVINCES_SQL = BASE_SQL + "SELECT province_id, province_name, region_id FROM provinces"
+
+LOAD_FACTORY_TYPES_SQL = BASE_SQL + "SELECT factory_type_id, factory_type_name FROM factory_types"
+
+LOAD_LEVELS_SQL = BASE_SQL + "SELECT level, min, max, description FROM levels"
+
+LOAD_BURNED_AREAS_SQL = BASE_SQL + "SELECT year, province_id, burned_area FROM burned"
+
+LOAD_FACTORY_AREAS_SQL = BASE_SQL + "SELECT factory_type_id, province_id, province_factory_area FROM factories"
+
+PAYLOAD_REJECTS_SQL = BASE_SQL + """
+SELECT fetch_id, requested_id, http_status, error, outcome AS reason FROM parsed_payloads WHERE outcome <> 'accepted'"""
+
+STATION_REJECTS_SQL = BASE_SQL + "SELECT station_code, station_address, province_text, reason FROM station_rejects"
+
+UPSERT_STATIONS_SQL = BASE_SQL + "SELECT station_code, station_name, station_address, lat, long, province_id FROM stations"
+
+REFRESH_READINGS_SQL = BASE_SQL + "SELECT date, station_code, value FROM readings"
+
+FULL_RELOAD_READINGS_SQL = BASE_SQL + """,
+reload_sources AS (
+  SELECT date, station_code, value, 0 AS r FROM live UNION ALL SELECT date, station_code, value, 1 FROM typed_history
+),
+reload_merged AS (
+  SELECT date, station_code, min(r) AS best,
+    max(value) FILTER (WHERE r = 0) AS v0, max(value) FILTER (WHERE r = 1) AS v1
+  FROM reload_sources WHERE date IS NOT NULL AND station_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT date, station_code, CASE best WHEN 0 THEN v0 ELSE v1 END AS value FROM reload_merged"""
+
+DAILY_WAREHOUSE_REFRESH_SQL = REFRESH_READINGS_SQL
+
+RESUME_INTERRUPTED_REFRESH_SQL = REFRESH_READINGS_SQL
