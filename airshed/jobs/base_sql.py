@@ -77,9 +77,18 @@ live AS (
   FROM parsed_payloads WHERE outcome = 'accepted'
 )"""
 
+
+def _agreed(c: str) -> str:
+    return f"CASE WHEN count({c}) = count(*) AND min({c}) = max({c}) THEN min({c}) END AS {c}"
+
+
 PROVINCES_CTE = f"""
-provinces AS (
+province_rows AS (
   SELECT {integer_sql('province_id')} AS province_id, province_name, {integer_sql('region_id')} AS region_id FROM province_sheet
+),
+provinces AS (
+  SELECT province_id, {_agreed('province_name')}, {_agreed('region_id')}
+  FROM province_rows WHERE province_id IS NOT NULL GROUP BY province_id
 )"""
 
 LEVELS_CTE = f"""
@@ -108,8 +117,11 @@ factories AS (
     {decimal_sql('province_factory_area')} AS province_factory_area
   FROM factory_area_sheet
 ),
-factory_types AS (
+factory_type_rows AS (
   SELECT {integer_sql('factory_type_id')} AS factory_type_id, factory_type_name FROM factory_type_sheet
+),
+factory_types AS (
+  SELECT factory_type_id, {_agreed('factory_type_name')} FROM factory_type_rows WHERE factory_type_id IS NOT NULL GROUP BY factory_type_id
 )"""
 
 _REPLACED = (
@@ -137,7 +149,7 @@ split_clean AS (
   SELECT *, {_REPLACED} AS province_text FROM split_addresses
 ),
 province_names AS (
-  SELECT province_name, min(province_id) AS province_id FROM provinces
+  SELECT province_name, min(province_id) AS province_id FROM province_rows
   WHERE province_name IS NOT NULL AND province_id IS NOT NULL GROUP BY province_name
 ),
 resolved AS (

@@ -2,8 +2,7 @@
 
 Each property builds its frame once, so a query that needs, say, both the
 readings and the quarantine of landed answers reuses one parsed scan in its
-plan. Nothing here runs a Spark job except the key checks of dimension tabs,
-which read only those small tabs.
+plan. Nothing here runs a Spark job.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators.keys import require_unique_keys, upsert_by_key
+from airshed.operators.keys import one_row_per_key, upsert_by_key
 from airshed.plans import marts, readings, sheets, stations
 from airshed.sources.payloads import accepted_readings, parse_payloads, rejected_payloads
 from airshed.sources.tables import read_table
@@ -55,29 +54,33 @@ class Inputs:
     def stored_stations(self) -> DataFrame:
         return self.raw("stored_stations")
 
-    def _unique(self, df: DataFrame, key: str, what: str) -> DataFrame:
-        require_unique_keys(df, [key], what)
-        return df
-
     @cached_property
-    def provinces_unchecked(self) -> DataFrame:
+    def province_rows(self) -> DataFrame:
+        """Typed rows of the province tab, one per tab row."""
         return sheets.provinces(self.raw("province_sheet"))
 
     @cached_property
     def provinces(self) -> DataFrame:
-        return self._unique(self.provinces_unchecked, "province_id", "province tab")
+        """One row per province id, for lookups of a province's region."""
+        return one_row_per_key(self.province_rows, "province_id", ["province_name", "region_id"])
+
+    @cached_property
+    def region_rows(self) -> DataFrame:
+        return sheets.regions(self.raw("region_sheet"))
 
     @cached_property
-    def regions(self) -> DataFrame:
-        return self._unique(sheets.regions(self.raw("region_sheet")), "region_id", "region tab")
+    def factory_type_rows(self) -> DataFrame:
+        return sheets.factory_types(self.raw("factory_type_sheet"))
 
     @cached_property
     def factory_types(self) -> DataFrame:
-        return self._unique(sheets.factory_types(self.raw("factory_type_sheet")), "factory_type_id", "factory type tab")
+        """One row per factory type id, for lookups of a type's name."""
+        return one_row_per_key(self.factory_type_rows, "factory_type_id", ["factory_type_name"])
 
     @cached_property
     def levels(self) -> DataFrame:
-        return self._unique(sheets.levels(self.raw("level_sheet")), "level", "level tab")
+        """Band rows as typed; overlapping or repeated bands each match on their own."""
+        return sheets.levels(self.raw("level_sheet"))
 
     @cached_property
     def burned(self) -> DataFrame:
@@ -94,7 +97,7 @@ class Inputs:
 
     @cached_property
     def station_resolved(self) -> DataFrame:
-        return stations.resolve_stations(self.station_split, self.provinces)
+        return stations.resolve_stations(self.station_split, self.province_rows)
 
     @cached_property
     def station_dimension(self) -> DataFrame:

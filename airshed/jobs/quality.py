@@ -32,8 +32,7 @@ def fetch_health_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact ids that no dimension row carries (NULL ids included)."""
     i = Inputs(spark, data_dir)
-    provinces = i.provinces_unchecked
-    types = sheets.factory_types(i.raw("factory_type_sheet"))
+    provinces, types = i.province_rows, i.factory_type_rows
     return (
         quality.missing_references(i.burned, "burned_areas", "province_id", provinces, "province_id")
         .unionByName(quality.missing_references(i.factories, "factory_areas", "province_id", provinces, "province_id"))

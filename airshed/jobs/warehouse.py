@@ -55,10 +55,10 @@ class RefreshInterrupted(RuntimeError):
 
 def _dimension_sources(i: Inputs) -> dict[str, tuple[DataFrame, str]]:
     return {
-        "regions": (sheets.regions(i.raw("region_sheet")), "region_id"),
-        "provinces": (i.provinces_unchecked, "province_id"),
-        "factory_types": (sheets.factory_types(i.raw("factory_type_sheet")), "factory_type_id"),
-        "levels": (sheets.levels(i.raw("level_sheet")), "level"),
+        "regions": (i.region_rows, "region_id"),
+        "provinces": (i.province_rows, "province_id"),
+        "factory_types": (i.factory_type_rows, "factory_type_id"),
+        "levels": (i.levels, "level"),
     }
 
 
@@ -285,9 +285,9 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_REGIONS_SQL = f"SELECT {integer_sql('region_id')} AS region_id, region_name FROM region_sheet"
 
-LOAD_PROVINCES_SQL = BASE_SQL + "SELECT province_id, province_name, region_id FROM provinces"
+LOAD_PROVINCES_SQL = BASE_SQL + "SELECT province_id, province_name, region_id FROM province_rows"
 
-LOAD_FACTORY_TYPES_SQL = BASE_SQL + "SELECT factory_type_id, factory_type_name FROM factory_types"
+LOAD_FACTORY_TYPES_SQL = BASE_SQL + "SELECT factory_type_id, factory_type_name FROM factory_type_rows"
 
 LOAD_LEVELS_SQL = BASE_SQL + "SELECT level, min, max, description FROM levels"
 

@@ -62,3 +62,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
     """
     packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in columns])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
+def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Collapse rows sharing a non-NULL ``key`` into one row.
+
+    Each column keeps its value when all rows of the key agree on it (a
+    NULL counts as a value), and is NULL when they disagree: an attribute
+    that a hand-kept tab states two ways is unknown. Lookups by key through
+    the result never multiply rows.
+    """
+    aggs = []
+    for c in columns:
+        agree = (F.count(F.col(c)) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
+        aggs.append(F.when(agree, F.min(c)).alias(c))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs).select(key, *columns)
