@@ -28,10 +28,18 @@ def usable_bands(bands: DataFrame) -> DataFrame:
     return bands.where(F.col("min").isNotNull() & F.col("max").isNotNull() & (F.col("min") <= F.col("max")))
 
 
+class BandTable:
+    """A band table with its size checked once, for use in several band joins."""
+
+    def __init__(self, bands: DataFrame):
+        self.frame = usable_bands(bands)
+        self.broadcastable = fits_broadcast(self.frame, MAX_BROADCAST_BANDS)
+
+
 def band_join(
     df: DataFrame,
     probe: Column,
-    bands: DataFrame,
+    bands: DataFrame | BandTable,
     band_columns: dict[str, str],
 ) -> DataFrame:
     """Left-join ``df`` to the band containing ``probe``.
@@ -40,14 +48,14 @@ def band_join(
     ``bands`` has ``min`` and ``max`` plus the columns named as keys of
     ``band_columns``, which are added to ``df`` under the mapped names.
     """
-    bands = usable_bands(bands)
-    renamed = bands.select(
+    table = bands if isinstance(bands, BandTable) else BandTable(bands)
+    renamed = table.frame.select(
         F.col("min").alias("_band_min"),
         F.col("max").alias("_band_max"),
         *[F.col(src).alias(dst) for src, dst in band_columns.items()],
     )
     probed = df.withColumn("_probe", probe)
-    if fits_broadcast(renamed, MAX_BROADCAST_BANDS):
+    if table.broadcastable:
         cond = (F.col("_probe") >= F.col("_band_min")) & (F.col("_probe") <= F.col("_band_max"))
         joined = probed.join(F.broadcast(renamed), cond, "left")
     else:

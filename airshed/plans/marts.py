@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import common_era_year, month_abbreviation, year_start_date, year_start_text
 from airshed.functions.parsing import truncate_to_long
-from airshed.operators.bands import band_join
+from airshed.operators.bands import BandTable, band_join
 
 
 def station_places(stations: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -58,9 +58,10 @@ def station_summary(readings: DataFrame, levels: DataFrame) -> DataFrame:
         F.round(F.max("value"), 0).alias("max"),
         F.round(F.min("value"), 0).alias("min"),
     )
-    with_avg = band_join(stats, F.col("avg"), levels, {"level": "avg_level"})
-    with_max = band_join(with_avg, truncate_to_long("max"), levels, {"level": "max_level"})
-    with_min = band_join(with_max, truncate_to_long("min"), levels, {"level": "min_level"})
+    bands = BandTable(levels)
+    with_avg = band_join(stats, F.col("avg"), bands, {"level": "avg_level"})
+    with_max = band_join(with_avg, truncate_to_long("max"), bands, {"level": "max_level"})
+    with_min = band_join(with_max, truncate_to_long("min"), bands, {"level": "min_level"})
     return with_min.select("station_code", "avg", "avg_level", "max", "max_level", "min", "min_level")
 
 

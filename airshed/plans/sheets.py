@@ -18,6 +18,7 @@ from airshed.functions.parsing import (
     parse_sheet_integer,
     truncate_to_long,
 )
+from airshed.operators.evaluate import evaluate_once
 
 
 def _col_ci(df: DataFrame, name: str):
@@ -29,12 +30,15 @@ def _col_ci(df: DataFrame, name: str):
 
 
 def typed_readings(sheet: DataFrame) -> DataFrame:
-    """Readings tab rows typed: date (DATE), station_code as written, value (DOUBLE)."""
-    return sheet.select(
-        parse_reading_date("date").alias("date"),
-        F.col("station_code"),
-        parse_reading_number("value").alias("value"),
+    """Readings tab rows typed: date (DATE), station_code as written, value (DOUBLE).
+
+    The text rules run once per row even when later filters test the results.
+    """
+    typed = evaluate_once(
+        sheet.select(F.col("date").alias("_date_text"), "station_code", F.col("value").alias("_value_text")),
+        {"date": parse_reading_date("_date_text"), "value": parse_reading_number("_value_text")},
     )
+    return typed.select("date", "station_code", "value")
 
 
 def regions(tab: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.parsing import parse_reading_date, parse_reading_number
+from airshed.operators.evaluate import evaluate_once
 
 S = T.StringType()
 
-# The fields of a snapshot document that the warehouse uses. Every leaf is read
-# as text; a JSON number arrives as its literal text.
+# The fields of a snapshot document that the warehouse uses; the parser skips
+# all others. Every leaf is read as text; a JSON number arrives as its literal
+# text.
 SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("stationID", S),
-        T.StructField("nameEN", S),
         T.StructField("areaEN", S),
         T.StructField("lat", S),
         T.StructField("long", S),
@@ -30,8 +31,7 @@ SNAPSHOT_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("date", S),
-                    T.StructField("time", S),
-                    T.StructField("PM25", T.StructType([T.StructField("aqi", S), T.StructField("value", S)])),
+                    T.StructField("PM25", T.StructType([T.StructField("aqi", S)])),
                 ]
             ),
         ),
@@ -60,7 +60,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.from_json(body, SNAPSHOT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
     )
     blank = F.btrim(body, F.lit(" \t\n\r")) == ""
-    parsed = payloads.withColumn("_doc", doc)
+    # One parse per answer, however many filters later test the parsed fields.
+    parsed = evaluate_once(payloads, {"_doc": doc})
     is_object = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull() & ~blank
     outcome = (
         F.when(body.isNull(), F.lit(NO_RESPONSE))

@@ -51,9 +51,32 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables whose rows go through costly per-row parsing (JSON bodies, text rules).
+PARSED_TABLES = ("station_payloads", "pm25_sheet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    Tables parsed row by row are spread over the cluster's cores when the
+    files offer fewer splits than cores (see ``spread``).
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` over all cores when its scan has fewer splits than cores.
+
+    A scan yields at least one split per file row group, so fewer splits
+    than cores means the input is at most a few row groups: shuffling it is
+    cheap, while parsing it on one core is not. Inputs large enough to fill
+    the cores are left as scanned, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_path(data_dir: str, name: str) -> str:
