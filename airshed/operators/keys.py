@@ -40,17 +40,19 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     NULL keys never match, so target rows with a NULL key always stay. The
     result has the source's column order. Uniqueness of the source keys is
     the caller's to check (see ``require_unique_keys``).
-    """
-    source_keys = source.select(*keys).where(_all_not_null(keys))
-    kept = target.join(source_keys, list(keys), "left_anti")
-    return kept.select(*source.columns).unionByName(source)
-
 
-def _all_not_null(keys: Sequence[str]):
+    One full outer join on the key: each side is read once, and a matched
+    pair keeps the source row whole.
+    """
+    cols = list(source.columns)
+    t = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_t"))
+    s = source.select(*[F.col(k).alias(f"_j{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_s"))
     cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+    for i in range(len(keys)):
+        cond = cond & (F.col(f"_k{i}") == F.col(f"_j{i}"))
+    merged = t.join(s, cond, "full")
+    row = F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(F.col("_t"))
+    return merged.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
