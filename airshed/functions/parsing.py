@@ -8,7 +8,9 @@ becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters treated as surrounding white space by the number rules.
@@ -77,6 +79,19 @@ def parse_sheet_integer(c: Column | str) -> Column:
     )
 
 
+def cast_by_name(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """Apply one text rule to every listed column that ``df`` has.
+
+    Names match case-insensitively and names the frame lacks are skipped.
+    ``kind`` is ``'long'`` (the sheet integer rule), ``'double'`` (the
+    reading number rule) or ``'date'`` (the reading date rule).
+    """
+    rules = {"long": parse_sheet_integer, "double": parse_reading_number, "date": parse_reading_date}
+    rule = rules[kind]
+    wanted = {c.lower() for c in columns}
+    return df.select(*[(rule(F.col(f"`{c}`")) if c.lower() in wanted else F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
 def parse_sheet_decimal(c: Column | str, precision: int = 18, scale: int = 4) -> Column:
     """Decimal rule for area columns: plain notation, rounded half away from zero."""
     text = strip_whitespace(c)

@@ -130,6 +130,7 @@ def refresh_warehouse(
             readings.refresh(live, i.history, wh.read_or("readings", i.stored_readings)),
             run_id,
             partition_by=["date"],
+            sort_by=["station_code"],
         ),
     )
     step("views", lambda: publish_warehouse_views(wh), table="__views__")
@@ -240,7 +241,7 @@ def refresh_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, run = _fresh(spark, "readings")
     wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(i.live, i.history)), run)
     stored = wh.read_or("readings", i.stored_readings)
-    wh.replace("readings", readings.refresh(i.live, i.history, stored), run, partition_by=["date"])
+    wh.replace("readings", readings.refresh(i.live, i.history, stored), run, partition_by=["date"], sort_by=["station_code"])
     return wh.read("readings")
 
 
@@ -249,7 +250,7 @@ def full_reload_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     wh, run = _fresh(spark, "reload")
     wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(i.live, i.history)), run)
-    wh.replace("readings", readings.full_reload(i.live, i.history), run, partition_by=["date"])
+    wh.replace("readings", readings.full_reload(i.live, i.history), run, partition_by=["date"], sort_by=["station_code"])
     return wh.read("readings")
 
 

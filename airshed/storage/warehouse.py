@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.operators.keys import require_unique_keys, upsert_by_key
+from airshed.operators.layout import cluster_by
 
 LOG_SCHEMA = T.StructType(
     [
@@ -107,15 +108,31 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path_of(commit)).select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
-    def replace(self, table: str, df: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> Commit:
-        """Write ``df`` as the table's new snapshot and commit it."""
+    def replace(
+        self,
+        table: str,
+        df: DataFrame,
+        run_id: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> Commit:
+        """Write ``df`` as the table's new snapshot and commit it.
+
+        Rows are clustered by the partition columns (one writer task per
+        partition value) and sorted within files by ``sort_by``, which keeps
+        Parquet statistics tight for filters on those columns.
+        """
         prev = self._current.get(table)
         seq = (prev.seq + 1) if prev else 1
         snapshot = f"v{seq:06d}-{uuid.uuid4().hex[:12]}"
         writer = df
         if partition_by:
             # One writer task per partition value keeps one file per partition.
-            writer = df.repartition(*partition_by)
+            writer = cluster_by(df, *partition_by)
+            if sort_by:
+                writer = writer.sortWithinPartitions(*partition_by, *sort_by)
+        elif sort_by:
+            writer = df.sortWithinPartitions(*sort_by)
         w = writer.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -78,3 +78,23 @@ def test_buddhist_years(spark):
     out = df.select(calendar.year_start_text(ce).alias("s"), calendar.year_start_date(ce).alias("d")).collect()
     assert [r.s for r in out] == ["2019-1-1", "2019-1-1", "1958-1-1", "2500-1-1", None]
     assert [r.d for r in out] == [dt.date(2019, 1, 1), dt.date(2019, 1, 1), dt.date(1958, 1, 1), dt.date(2500, 1, 1), None]
+
+
+def test_cast_by_name_skips_absent_and_ignores_case(spark):
+    df = spark.createDataFrame([("12.7", "x", "27-02-2024")], "Level string, name string, day string")
+    out = parsing.cast_by_name(df, ["level", "missing"], "long")
+    assert out.columns == ["Level", "name", "day"]
+    assert out.first()["Level"] == 12
+    assert parsing.cast_by_name(df, ["DAY"], "date").first()["day"] == dt.date(2024, 2, 27)
+
+
+def test_sheet_export_reads_a_column_range(spark, tmp_path):
+    from airshed.sources.sheets import column_range_width, read_sheet_export
+
+    # A made-up exported tab with an extra column beyond the range.
+    path = tmp_path / "provinces.csv"
+    path.write_text("province_id,province_name,region_id,note\n 12,Yai Kaeo,3,x\n13,,4.0,y\n")
+    df = read_sheet_export(spark, str(path), "A:C")
+    assert column_range_width("A:D") == 4
+    assert df.columns == ["province_id", "province_name", "region_id"]
+    assert [tuple(r) for r in df.collect()] == [(" 12", "Yai Kaeo", "3"), ("13", None, "4.0")]

@@ -121,3 +121,17 @@ def test_calendar_includes_leap_day(spark):
         dt.date(2024, 3, 1),
         dt.date(2024, 3, 2),
     ]
+
+
+def test_cluster_by_puts_each_key_in_one_partition(spark):
+    from airshed.operators.layout import cluster_by
+
+    df = spark.range(2000).select((F.col("id") % 37).alias("k"), F.col("id"))
+    parts = cluster_by(df, "k").rdd.glom().collect()
+    seen = {}
+    for i, rows in enumerate(parts):
+        keys = [r.k for r in rows]
+        assert keys == sorted(keys)
+        for k in set(keys):
+            assert seen.setdefault(k, i) == i
+    assert sum(len(p) for p in parts) == 2000
