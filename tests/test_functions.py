@@ -1,4 +1,7 @@
-"""Column rules: dates, numbers, integers, decimals, addresses and years."""
+"""Column rules: dates, numbers, integers, decimals, addresses and years.
+
+The texts and addresses below are made up for the tests.
+"""
 
 from __future__ import annotations
 

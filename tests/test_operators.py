@@ -1,4 +1,7 @@
-"""Band join, keyed upsert, latest row per key, and the merge of reading sources."""
+"""Band join, keyed upsert, latest row per key, and the merge of reading sources.
+
+The bands, stations and readings below are made up for the tests.
+"""
 
 from __future__ import annotations
 
