@@ -63,6 +63,26 @@ def band_join(
     return joined.drop("_probe", "_band_min", "_band_max")
 
 
+def overlapping_pairs(bands: DataFrame) -> DataFrame:
+    """Pairs (level_a < level_b) of usable bands whose integer ranges share an integer.
+
+    A band table of checked size is compared with itself through a
+    broadcast; a larger one is matched through integer buckets so the plan
+    stays an equi-join.
+    """
+    good = usable_bands(bands).select("level", "min", "max")
+    a = good.select(F.col("level").alias("level_a"), F.col("min").alias("a_min"), F.col("max").alias("a_max"))
+    b = good.select(F.col("level").alias("level_b"), F.col("min").alias("b_min"), F.col("max").alias("b_max"))
+    cond = (F.col("level_a") < F.col("level_b")) & (F.col("a_min") <= F.col("b_max")) & (F.col("b_min") <= F.col("a_max"))
+    if fits_broadcast(b, MAX_BROADCAST_BANDS):
+        return a.join(F.broadcast(b), cond, "inner").select("level_a", "level_b")
+    width = good.agg(F.max(F.col("max") - F.col("min") + 1)).first()[0] or 1
+    w = F.lit(max(1, -(-int(width) // MAX_BUCKETS_PER_BAND)))
+    ab = a.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("a_min") / w), F.floor(F.col("a_max") / w))))
+    bb = b.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("b_min") / w), F.floor(F.col("b_max") / w))))
+    return ab.join(bb, "_bucket").where(cond).select("level_a", "level_b").distinct()
+
+
 def _bucketed_band_join(probed: DataFrame, bands: DataFrame) -> DataFrame:
     """Exact band join as an equi-join on integer buckets.
 

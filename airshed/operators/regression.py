@@ -8,7 +8,7 @@ that one aggregate row, so the whole fit stays a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative size below which the regressors' covariance determinant counts as
@@ -46,17 +46,13 @@ def ols_two(df: DataFrame, y: str, x1: str, x2: str, min_rows: int = 3) -> DataF
         "my",
         "m1",
         "m2",
-        _when(ok, b1).alias("b1"),
-        _when(ok, b2).alias("b2"),
+        F.when(ok, b1).alias("b1"),
+        F.when(ok, b2).alias("b2"),
     )
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
     return fitted.select("n", b0.alias("b0"), "b1", "b2")
 
 
-def _when(cond: Column, value: Column) -> Column:
-    return F.when(cond, value)
-
-
 def coefficient_rows(fit: DataFrame, names: tuple[str, str, str]) -> DataFrame:
     """Unpivot a fit row into (term, coefficient, n) rows."""
     i, a, b = names

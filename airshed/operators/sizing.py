@@ -1,15 +1,15 @@
 """Size checks that guard every broadcast.
 
 A side is broadcast only after its row count has been measured against a
-bound. Beyond the bound the callers fall back to a shuffle-based plan, so a
-dimension that grows past expectations slows a query down instead of
-exhausting executor memory.
+bound. Beyond the bound the callers fall back to an equi-join plan, so a
+table that grows past expectations slows a query down instead of
+exhausting executor memory. Joins on equality keys are left to Spark, which
+broadcasts only sides whose measured size is under its threshold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Dimension tables this small are cheap to ship to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -22,12 +22,3 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     the answer is no.
     """
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` when its measured size allows it.
-
-    Otherwise the frame is returned as is and Spark plans a shuffle join
-    (and may still broadcast at runtime under adaptive execution).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.parsing import parse_reading_date, parse_reading_number
+from airshed.operators.bands import overlapping_pairs
 from airshed.sources.payloads import ACCEPTED, HTTP_ERROR, NO_RESPONSE, NOT_JSON
 
 
@@ -83,8 +84,8 @@ def missing_references(fact: DataFrame, fact_name: str, column: str, dimension:
 def band_problems(levels: DataFrame) -> DataFrame:
     """Open, inverted and overlapping bands of the level table.
 
-    The level table is a handful of human-maintained rows; the overlap test
-    is a range self-join on the interval bounds.
+    The overlap test is a range self-join on the interval bounds, broadcast
+    only after the band table's size is checked.
     """
     bands = levels.where(F.col("level").isNotNull())
     open_bound = bands.where(F.col("min").isNull() | F.col("max").isNull()).select(
@@ -93,9 +94,5 @@ def band_problems(levels: DataFrame) -> DataFrame:
     inverted = bands.where(F.col("min") > F.col("max")).select(
         F.lit("inverted").alias("kind"), F.col("level").alias("level_a"), F.lit(None).cast("bigint").alias("level_b")
     )
-    good = bands.where(F.col("min").isNotNull() & F.col("max").isNotNull() & (F.col("min") <= F.col("max")))
-    a = good.select(F.col("level").alias("level_a"), F.col("min").alias("a_min"), F.col("max").alias("a_max"))
-    b = good.select(F.col("level").alias("level_b"), F.col("min").alias("b_min"), F.col("max").alias("b_max"))
-    cond = (F.col("level_a") < F.col("level_b")) & (F.col("a_min") <= F.col("b_max")) & (F.col("b_min") <= F.col("a_max"))
-    overlap = a.join(F.broadcast(b), cond, "inner").select(F.lit("overlap").alias("kind"), "level_a", "level_b")
+    overlap = overlapping_pairs(bands).select(F.lit("overlap").alias("kind"), "level_a", "level_b")
     return open_bound.unionByName(inverted).unionByName(overlap)

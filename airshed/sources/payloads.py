@@ -8,7 +8,7 @@ feeds both the readings and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,19 +73,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.select(
         *[F.col(c) for c in payloads.columns],
         outcome.alias("outcome"),
-        _when(accepted, F.col("_doc.stationID")).alias("station_code"),
-        _when(accepted, parse_reading_date(F.col("_doc.AQILast.date"))).alias("date"),
-        _when(accepted, parse_reading_number(F.col("_doc.AQILast.PM25.aqi"))).alias("value"),
-        _when(accepted, F.col("_doc.areaEN")).alias("area"),
-        _when(accepted, F.col("_doc.lat")).alias("lat_text"),
-        _when(accepted, F.col("_doc.long")).alias("long_text"),
+        F.when(accepted, F.col("_doc.stationID")).alias("station_code"),
+        F.when(accepted, parse_reading_date(F.col("_doc.AQILast.date"))).alias("date"),
+        F.when(accepted, parse_reading_number(F.col("_doc.AQILast.PM25.aqi"))).alias("value"),
+        F.when(accepted, F.col("_doc.areaEN")).alias("area"),
+        F.when(accepted, F.col("_doc.lat")).alias("lat_text"),
+        F.when(accepted, F.col("_doc.long")).alias("long_text"),
     )
 
 
-def _when(cond: Column, value: Column) -> Column:
-    return F.when(cond, value)
-
-
 def accepted_readings(parsed: DataFrame) -> DataFrame:
     """One reading per accepted answer: fetch_id, fetched_at, date, station_code, value."""
     return parsed.where(F.col("outcome") == ACCEPTED).select("fetch_id", "fetched_at", "date", "station_code", "value")

@@ -138,3 +138,11 @@ def test_cluster_by_puts_each_key_in_one_partition(spark):
         for k in set(keys):
             assert seen.setdefault(k, i) == i
     assert sum(len(p) for p in parts) == 2000
+
+
+def test_band_overlaps_with_and_without_broadcast(spark, monkeypatch):
+    bands = _bands(spark, [(1, 0, 30, "a"), (2, 26, 50, "b"), (3, 51, 60, "c"), (4, 60, 10_000, "d"), (5, 5, 1, "inverted")])
+    expected = {(1, 2), (3, 4)}
+    assert {tuple(r) for r in band_ops.overlapping_pairs(bands).collect()} == expected
+    monkeypatch.setattr(band_ops, "MAX_BROADCAST_BANDS", 0)
+    assert {tuple(r) for r in band_ops.overlapping_pairs(bands).collect()} == expected
