@@ -122,3 +122,14 @@ def test_quarantines(spark, scratch):
     assert reasons == {1: "no_response", 2: "http_error", 3: "not_json"}
     assert {r.station_code: r.reason for r in wh.read("station_rejects").collect()} == {"09t": "short_address"}
     assert wh.read("reading_rejects").count() == 2
+
+
+def test_command_line_refresh_and_listing(spark, scratch, capsys):
+    from airshed.__main__ import main
+
+    data = day1(os.path.join(scratch, "d1"))
+    root = os.path.join(scratch, "wh")
+    main(["refresh", data, root, "cli-day1"])
+    main(["tables", root])
+    out = capsys.readouterr().out
+    assert "readings\tseq=1\trun=cli-day1\trows=2" in out
