@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.session import scratch_root
+
 MAX_ROUNDS = 10_000
 
 
@@ -22,6 +24,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices`` has column ``id``; ``edges`` has ``a`` and ``b`` (either
     direction). Returns ``id`` and ``component``.
     """
+    scratch_root(edges.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):

@@ -16,17 +16,30 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set on the context too."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared checkpoint folder of this session, also set on the context.
+
+    ``spark.checkpoint.dir`` is fixed when the context starts, so a session
+    started without it falls back to the context's checkpoint folder, and
+    failing that to a folder under the warehouse folder, set on the context.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _context_checkpoint_dir(spark)
     if not root:
-        # Unset only in ad-hoc sessions; fall back under the warehouse folder.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # sessions without a local context (Spark Connect) use the setting alone
+        pass
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def new_scratch_path(spark: SparkSession, prefix: str) -> str:
     """A fresh, never-used folder under the scratch root."""
     return f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

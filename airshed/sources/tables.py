@@ -73,10 +73,12 @@ def spread(df: DataFrame) -> DataFrame:
     cheap, while parsing it on one core is not. Inputs large enough to fill
     the cores are left as scanned, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def table_path(data_dir: str, name: str) -> str:
