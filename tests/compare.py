@@ -61,8 +61,34 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _unmatched(left: list[tuple], right: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Rows of each side with no partner on the other, floats compared with a tolerance."""
+    remaining = list(right)
+    alone = []
+    for row in left:
+        for i, other in enumerate(remaining):
+            if _close(row, other):
+                del remaining[i]
+                break
+        else:
+            alone.append(row)
+    return alone, remaining
+
+
 def differences(df: DataFrame, data_dir: str, sql: str, limit: int = 5) -> list[str]:
-    """Human-readable differences between the Spark rows and the SQL rows (empty when equal)."""
+    """Human-readable differences between the Spark rows and the SQL rows (empty when equal).
+
+    Rows are compared exactly except floating-point values, which may differ
+    in the last digits with the order of summation.
+    """
     cols, expected = duckdb_rows(data_dir, sql)
     problems = []
     if [c.lower() for c in cols] != [c.lower() for c in df.columns]:
@@ -72,8 +98,9 @@ def differences(df: DataFrame, data_dir: str, sql: str, limit: int = 5) -> list[
     if len(got) != len(want):
         problems.append(f"row count spark {len(got)} sql {len(want)}")
     gs, ws = set(got), set(want)
-    for r in list(gs - ws)[:limit]:
+    only_got, only_want = _unmatched([r for r in got if r not in ws], [r for r in want if r not in gs])
+    for r in only_got[:limit]:
         problems.append(f"only in spark: {r}")
-    for r in list(ws - gs)[:limit]:
+    for r in only_want[:limit]:
         problems.append(f"only in sql:   {r}")
     return problems
