@@ -61,12 +61,12 @@ def repeated_words(words: Column) -> Column:
     return let(words, counted).cast("long")
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures and ``base_failed``; a null text counts as empty.
 
     Columns of ``docs`` that carry one of these names are replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.translate(line, BLANKS, "") != "")
     measured = {
         "n_words": let(words_of(whole), F.size).cast("long"),

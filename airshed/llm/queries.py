@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import decontamination, host_quality, packing, surrogates, text_classifiers, token_counts
+from airshed.llm import decontamination, host_quality, main_text, near_duplicates, packing, surrogates, text_classifiers, token_counts, warc
 from airshed.llm.common import read_table
+from airshed.session import new_scratch_path
 
 #: The setting that holds the secret from which surrogates are derived. Without it they are stable but not secret.
 SURROGATE_KEY = "spark.airshed.surrogateKey"
@@ -28,7 +29,7 @@ def surrogate_key(spark: SparkSession) -> str:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule measures of every document, whether it fails them, and whether it is kept given its host's record."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    measured = host_quality.judge(documents, text="text")
+    measured = host_quality.judge(documents)
     return measured.select("doc_id", *host_quality.MEASURES, "base_failed", "kept", "host_failure_rate")
 
 
@@ -70,3 +71,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     net, names = text_classifiers.learn_languages(documents.where(~held_out))
     found = text_classifiers.identify_languages(documents, net, names)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    folder = new_scratch_path(spark, "warc")
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(index, folder).drop("url", "payload")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and the number of documents it is linked to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
