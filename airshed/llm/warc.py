@@ -32,6 +32,8 @@ from airshed.llm.common import stored
 ARCHIVE_BYTES = 1 << 30
 #: Records closer than this are read with one request, as long as that stays below the second size.
 GAP_BYTES, REQUEST_BYTES = 64 << 10, 8 << 20
+#: Archive bytes that a task reads.
+TASK_BYTES = 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, url string, file string, offset long, length long, payload_digest string, record_type string"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -119,7 +121,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` point to, parsed (see ``RECORD``)."""
     located = index.select("file", "offset", "length")
-    ordered = located.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Index rows are far smaller than what they point to, so the tasks are counted by the archives' bytes.
+    tasks = 1 + (located.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = located.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(folder)
