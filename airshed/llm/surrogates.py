@@ -8,7 +8,7 @@ names stay names of the same gender and script. A check over all values sees to
 it that no two values share a surrogate and that no surrogate is a value that
 really occurs; losers of a collision draw again.
 
-Only built-in functions are used. Texts without a mention are never shuffled.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ _given = rf"(?:{_any_given})(?= {_name})"
 _surname = rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{_any_given}) )|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}"
 #: Finds every mention; what surrounds a number keeps versions, dates and longer numbers out.
 MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_secret}|\b{_given}|{_surname}"
+#: Replacements of up to so many bytes are broadcast to the texts; beyond, texts and replacements are shuffled together.
+MAX_BROADCAST_BYTES = 64 << 20
 BY_DIGITS = ("card", "phone", "national_id")
 
 
@@ -208,10 +210,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     text without a mention is returned untouched.
     """
     changes = stored(replacements(docs, key), "replacements").withColumnsRenamed({"doc_id": "changed_id", "text_key": "changed_key"})
-    touched = F.coalesce(docs["text"].rlike(MENTION), F.lit(False))
-    inner = docs.where(touched).select(F.struct(*docs.columns).alias("document"))
-    same = inner["document"]["doc_id"].eqNullSafe(changes["changed_id"]) & (F.xxhash64(inner["document"]["text"]) == changes["changed_key"])
+    size = changes.agg(F.sum(F.octet_length(F.array_join("replacements", "")) + 16 * F.size("replacements") + 64)).first()[0] or 0
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
+    same = whole["document"]["doc_id"].eqNullSafe(changes["changed_id"]) & (F.xxhash64(whole["document"]["text"]) == changes["changed_key"])
     gaps = F.split(F.col("document")["text"], MENTION, -1)
     rebuilt = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("replacements"), i), F.lit("")))), "")
-    replaced = inner.join(changes, same).select(*[rebuilt.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
-    return docs.where(~touched).unionByName(replaced)
+    text = F.when(F.col("replacements").isNull(), F.col("document")["text"]).otherwise(rebuilt)
+    joined = whole.join(F.broadcast(changes) if size <= MAX_BROADCAST_BYTES else changes, same, "left")
+    return joined.select(*[(text if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns])
