@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.sizing import fits_broadcast
 from airshed.session import new_scratch_path
 
+#: Rows of a few short columns that are broadcast: some hundred megabytes at most.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
@@ -37,3 +41,8 @@ def spare_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def shipped(keys: DataFrame) -> DataFrame:
+    """A narrow table, broadcast if its measured size allows, so that a join with texts does not shuffle them."""
+    return F.broadcast(keys) if fits_broadcast(keys, MAX_BROADCAST_KEYS) else keys

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.common import let, stored
+from airshed.llm.common import let, shipped, stored
 from airshed.operators.sizing import fits_broadcast
 
 WINDOW = 10
@@ -118,6 +118,6 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with the columns they came with."""
-    hits = stored(find_hits(docs, items).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")), "benchmark-hits")
+    hits = shipped(stored(find_hits(docs, items).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")), "benchmark-hits"))
     same = docs["doc_id"].eqNullSafe(hits["hit_id"]) & (F.xxhash64(docs["text"]) == hits["hit_key"])
     return docs.join(hits, same, "left_anti")

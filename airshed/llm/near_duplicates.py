@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.common import stored
+from airshed.llm.common import shipped, stored
 from airshed.operators.components import star_edges
 
 GRAM = 5
@@ -199,7 +199,7 @@ def verified_links(docs: DataFrame, distinct: DataFrame, clusters: DataFrame) ->
     sizes = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_grams").alias("grams"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("grams") / BLOCK_GRAMS)).cast("int")
     sizes = stored(sizes.select("cluster", blocks.alias("blocks")), "cluster-sizes")
-    wanted = members.select(F.col("first_id").alias("wanted_id")).distinct()
+    wanted = shipped(stored(members.select(F.col("first_id").alias("wanted_id")).distinct(), "candidate-ids"))
     texts = _with_grams(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi"))
     block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     dealt = (
@@ -268,8 +268,8 @@ def one_per_class(docs: DataFrame) -> DataFrame:
 
     repeated = judged.where("stays and repeats > 1")
     if repeated.isEmpty():
-        surplus = judged.where("not stays")
+        surplus = shipped(judged.where("not stays"))
         return docs.join(surplus, same(surplus), "left_anti")
     # Equal rows share every key, so of those that stay all but one go by the row's whole content.
-    surplus = judged.where("not stays or repeats > 1")
+    surplus = shipped(judged.where("not stays or repeats > 1"))
     return docs.join(surplus, same(surplus), "left_anti").unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
