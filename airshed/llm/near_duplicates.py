@@ -30,7 +30,7 @@ GRAM = 5
 THRESHOLD = (4, 5)
 BAND_ROWS, RECALL = 5, 0.999
 #: A block of texts to compare: at most so many texts and 5-grams on average.
-BLOCK_TEXTS, BLOCK_GRAMS = 256, 2_000_000
+BLOCK_TEXTS, BLOCK_GRAMS = 128, 500_000
 
 _random = np.random.default_rng(2024)
 _BYTES = _random.integers(0, 1 << 64, 256, np.uint64)
