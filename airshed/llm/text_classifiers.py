@@ -30,37 +30,38 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def training_excerpts(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[bytes], np.ndarray, list]:
+def training_excerpts(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[bytes], np.ndarray, list]:
     """Excerpts of about ``per_class`` documents of each label, the labels' indices, and the labels.
 
-    ``labelled`` has doc_id, text and label. The choice follows a hash of the
-    id, so it is the same in every run. Labels or texts that are null teach nothing.
+    ``labels`` has doc_id and label. Documents are drawn from it by a hash of
+    the id, the same in every run, before any text is read. Null labels and
+    texts teach nothing, nor do ids with several labels.
     """
-    usable = labelled.where(F.col("label").isNotNull() & (F.length("text") > 0))
-    sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
+    agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("doc_id is not null and label = other").drop("other")
+    sizes = agreed.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
     if not sizes:
         return [], np.zeros(0, int), []
     share = F.when(F.lit(False), 0.0)
     for row in sizes:
         share = share.when(F.col("label") == row["label"], min(1.0, per_class / row["count"]))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    # A class drawn by hash has its expected size give or take a few per cent; the limit makes the bound strict.
+    most = 2 * per_class * len(sizes)
+    drawn = F.broadcast(agreed.where(draw < share).limit(most))
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     starts = F.array_distinct(F.array(*[(room * i / (EXCERPTS - 1)).cast("int") + 1 for i in range(EXCERPTS)]))
     excerpts = F.transform(starts, lambda start: F.substring("text", start, F.lit(EXCERPT_CHARS)))
-    # A class drawn by hash has its expected size give or take a few per cent; the limit makes the bound strict.
-    rows = usable.where(draw < share).select("label", excerpts.alias("excerpts")).limit(2 * per_class * len(sizes)).collect()
-    names = sorted(row["label"] for row in sizes)
-    texts = [part.encode() for row in rows for part in row["excerpts"]]
-    return texts, np.array([names.index(row["label"]) for row in rows for _ in row["excerpts"]]), names
+    texts = documents.select("doc_id", "text").where(F.length("text") > 0).join(drawn, "doc_id")
+    rows = texts.select("doc_id", "label", excerpts.alias("excerpts")).limit(most).collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["excerpts"]))
+    names = sorted({row["label"] for row in rows})
+    parts = [part.encode() for row in rows for part in row["excerpts"]]
+    return parts, np.array([names.index(row["label"]) for row in rows for _ in row["excerpts"]]), names
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteConvNet | None:
-    """A network for the probability of ``quality`` 1; None where one of the two labels is missing.
-
-    A doc_id with conflicting labels is left out.
-    """
-    agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other")
-    texts, targets, names = training_excerpts(documents.select("doc_id", "text").join(agreed, "doc_id"))
+    """A network for the probability of ``quality`` 1; None where one of the two labels is missing."""
+    texts, targets, names = training_excerpts(documents, labels.select("doc_id", F.col("quality").alias("label")))
     if names != [0, 1]:
         return None
     return train(texts, targets, 2, widths=(4,), filters=16, window=256)
@@ -68,7 +69,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteConvNet | None
 
 def learn_languages(documents: DataFrame) -> tuple[ByteConvNet | None, list[str]]:
     """A network over the values of ``lang`` and those values in the order of its classes."""
-    texts, targets, names = training_excerpts(documents.select("doc_id", "text", F.col("lang").alias("label")))
+    texts, targets, names = training_excerpts(documents, documents.select("doc_id", F.col("lang").alias("label")))
     if not names:
         return None, []
     return train(texts, targets, len(names), widths=(2, 3, 4), filters=8, window=256), names
