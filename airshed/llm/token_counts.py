@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 PRE_TOKEN = re.compile(r" ?\S+|\s")
-#: Characters of distinct words that a task keeps (a node takes some 300 bytes); beyond, it starts a new trie, which changes no count.
-MAX_CHARACTERS = 1_000_000
+#: Characters of distinct words that a task keeps (some hundred bytes each); beyond, it starts a new trie, which changes no count.
+MAX_CHARACTERS = 2_000_000
 
 
 def load_pieces(model_file: str) -> dict[str, float]:
@@ -41,9 +41,16 @@ class UnigramTrie:
     """Token counts of words; prefixes are scored once."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - 10  # for each byte of a character that no piece covers
+        # The pieces by their letters from the last to the first: letter -> [pieces that go on, score if one starts here].
+        self.endings: dict[str, list] = {}
+        for piece, score in pieces.items():
+            level = self.endings
+            for letter in reversed(piece):
+                entry = level.setdefault(letter, [{}, None])
+                level = entry[0]
+            entry[1] = score
         self.clear()
 
     def clear(self) -> None:
@@ -62,31 +69,34 @@ class UnigramTrie:
         return known
 
     def _insert(self, word: str) -> int:
-        path = [self.root]  # of the last prefixes, as far back as the longest piece reaches
-        for end, char in enumerate(word, 1):
-            children = path[-1][0]
-            node = children.get(char)
+        node, path = self.root, [self.root]  # the nodes of all prefixes
+        for end, letter in enumerate(word):
+            children = node[0]
+            node = children.get(letter)
             if node is None:
                 node = self._score(word, end, path)
                 # A word far longer than any piece shares no useful prefix: its tail stays out of the trie.
-                if end <= 4 * self.longest:
-                    children[char] = node
+                if end < 4 * self.longest:
+                    children[letter] = node
             path.append(node)
-            if len(path) > self.longest:
-                del path[0]
-        return path[-1][2]
+        return node[2]
 
     def _score(self, word: str, end: int, path: list[tuple[dict, float, int]]) -> tuple[dict, float, int]:
-        """The node of ``word[:end]``: best over all pieces that end there, the longest first among equals."""
-        best, used = -math.inf, 0
-        for back in range(min(len(path), self.longest), 0, -1):
-            score = self.pieces.get(word[end - back : end])
-            if score is not None and path[-back][1] + score > best:
-                best, used = path[-back][1] + score, path[-back][2] + 1
-        if word[end - 1] not in self.pieces:
-            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-            if path[-1][1] + size * self.unknown > best:
-                best, used = path[-1][1] + size * self.unknown, path[-1][2] + size
+        """The node of ``word[: end + 1]``: the best over all pieces that end there, the longest among equals."""
+        best, used, level = -math.inf, 0, self.endings
+        for start in range(end, -1, -1):
+            entry = level.get(word[start])
+            if entry is None:
+                break
+            level, score = entry
+            if score is not None:
+                before = path[start]
+                if before[1] + score >= best:
+                    best, used = before[1] + score, before[2] + 1
+        if self.endings.get(word[end], (None, None))[1] is None:
+            size = len(word[end].encode("utf-8", "surrogatepass"))
+            if path[end][1] + size * self.unknown > best:
+                best, used = path[end][1] + size * self.unknown, path[end][2] + size
         return {}, best, used
 
 
