@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +31,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 Piece = tuple[int, int, np.ndarray]  # the document's place in the task, the piece's start, its ids
 
 
-@lru_cache(maxsize=1)
 def load_encoding(definition: bytes):
     """A fast encoder with the vocabulary of a byte-level tokenizer file (JSON)."""
     import tiktoken
