@@ -28,7 +28,7 @@ def year_start_text(year: Column) -> Column:
 
 def year_start_date(year: Column) -> Column:
     """1 January of the year, or NULL."""
-    return F.try_make_timestamp(year.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.try_make_timestamp(year.try_cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def month_abbreviation(d: Column | str) -> Column:

@@ -112,9 +112,9 @@ class Inputs:
         """Stored stations upserted with today's rows (one row per station code).
 
         Today's rows come from an aggregation by station code, so their keys
-        are unique by construction.
+        are unique and never NULL by construction.
         """
-        return upsert_by_key(self.stored_stations, self.station_dimension, ["station_code"])
+        return upsert_by_key(self.stored_stations, self.station_dimension, ["station_code"], keyed_source=True)
 
     # -- readings ---------------------------------------------------------
     @cached_property

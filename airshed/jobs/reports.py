@@ -18,6 +18,12 @@ def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).enriched
 
 
+def value_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air-quality level of every distinct value of the readings history."""
+    i = Inputs(spark, data_dir)
+    return marts.value_levels(i.history, i.levels)
+
+
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: floored mean, rounded maximum and minimum, each with its level."""
     i = Inputs(spark, data_dir)

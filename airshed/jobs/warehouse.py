@@ -133,7 +133,7 @@ def refresh_warehouse(
             sort_by=["station_code"],
         ),
     )
-    step("views", lambda: publish_warehouse_views(wh), table="__views__")
+    step("views", lambda: publish_warehouse_views(wh, run_id), table="burned_areas_dated")
     return wh
 
 
@@ -148,18 +148,18 @@ def warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def publish_warehouse_views(wh: Warehouse) -> list[str]:
-    """Register the tables and the four reporting views in the session catalog.
+def publish_warehouse_views(wh: Warehouse, run_id: str) -> list[str]:
+    """Create the four reporting views in the catalog, for every session that uses it.
 
-    The views are defined over the current snapshots, so publishing again
-    after a refresh points them at the new data. A reporting session opens
-    the warehouse folder and calls this to see the same names.
+    Each view's rows are written as a snapshot of the warehouse, so reports
+    read plain Parquet instead of joining anew. Publishing again after a
+    refresh points the views at the new snapshots.
     """
-    for table in wh.tables():
-        wh.read(table).createOrReplaceTempView(table)
     names = []
     for name, df in warehouse_views(wh).items():
-        df.createOrReplaceTempView(name)
+        commit = wh.replace(name, df, run_id)
+        columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in df.dtypes)
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{wh.path_of(commit)}`")
         names.append(name)
     return names
 
@@ -273,9 +273,8 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str, stop_after: s
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a warehouse, publish its views, and list each view with its row count."""
     wh = refresh_warehouse(spark, data_dir, new_scratch_path(spark, "warehouse"), uuid.uuid4().hex[:8])
-    names = publish_warehouse_views(wh)
     counts = None
-    for name in names:
+    for name in warehouse_views(wh):
         part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts

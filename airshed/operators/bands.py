@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from airshed.operators.sizing import fits_broadcast
 
-# Band tables up to this size are broadcast; larger ones are bucketed.
-MAX_BROADCAST_BANDS = 100_000
+# Band tables up to this size are broadcast, and each value is compared with every band; larger ones are bucketed.
+MAX_BROADCAST_BANDS = 1_000
 # Bucket count per band in the bucketed plan is bounded by this many.
 MAX_BUCKETS_PER_BAND = 64
 
@@ -80,7 +80,9 @@ def overlapping_pairs(bands: DataFrame) -> DataFrame:
     w = F.lit(max(1, -(-int(width) // MAX_BUCKETS_PER_BAND)))
     ab = a.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("a_min") / w), F.floor(F.col("a_max") / w))))
     bb = b.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("b_min") / w), F.floor(F.col("b_max") / w))))
-    return ab.join(bb, "_bucket").where(cond).select("level_a", "level_b").distinct()
+    # A pair meets in every bucket that both cover; it counts in the first of them.
+    first = F.greatest(F.floor(F.col("a_min") / w), F.floor(F.col("b_min") / w))
+    return ab.join(bb, "_bucket").where(cond & (F.col("_bucket") == first)).select("level_a", "level_b")
 
 
 def _bucketed_band_join(probed: DataFrame, bands: DataFrame) -> DataFrame:

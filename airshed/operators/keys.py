@@ -1,14 +1,16 @@
 """Key handling: uniqueness checks, keyed upsert and latest-row-per-key.
 
 Upsert follows slowly-changing-dimension type 1: a matched row is replaced
-whole, new keys are inserted, rows only in the target stay, and NULL keys
-never match. On plain Parquet it is an anti-join plus a union; the result
-is written as a new snapshot by the storage layer.
+whole, new keys are inserted, rows only in the target stay. Rows with a NULL
+key match only a row that equals them whole, so a rerun adds none again. The
+result is written as a new snapshot by the storage layer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,24 @@ def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: repeated key {list(keys)}: {sample}")
 
 
-def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str], keyed_source: bool = False) -> DataFrame:
     """Rows of ``source`` plus the rows of ``target`` whose key no source row has.
 
-    NULL keys never match, so target rows with a NULL key always stay. The
-    result has the source's column order. Uniqueness of the source keys is
-    the caller's to check (see ``require_unique_keys``).
+    Target rows with a NULL key always stay, and a source row with one is added
+    only as far as the target does not hold it already. The result has the
+    source's column order. Uniqueness of the source keys is the caller's to
+    check (see ``require_unique_keys``). ``keyed_source`` states that no source
+    row has a NULL key, which saves a second read of the source.
 
-    One full outer join on the key: each side is read once, and a matched
-    pair keeps the source row whole.
+    One full outer join on the key; a matched pair keeps the source row whole.
     """
     cols = list(source.columns)
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    unkeyed = target.select(*cols).where(~keyed)
+    if not keyed_source:
+        unkeyed = unkeyed.unionByName(source.where(~keyed).exceptAll(unkeyed))
+        source = source.where(keyed)
+    target = target.where(keyed)
     t = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_t"))
     s = source.select(*[F.col(k).alias(f"_j{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_s"))
     cond = F.lit(True)
@@ -52,7 +61,7 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
         cond = cond & (F.col(f"_k{i}") == F.col(f"_j{i}"))
     merged = t.join(s, cond, "full")
     row = F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(F.col("_t"))
-    return merged.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    return merged.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols]).unionByName(unkeyed)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -11,11 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Dimension tables this small are cheap to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap even when

@@ -47,6 +47,12 @@ def enriched_readings(readings: DataFrame, stations: DataFrame, provinces: DataF
     return banded.select("station_code", "province_id", "date", "value", "level", "region_id")
 
 
+def value_levels(readings: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each distinct reading value with the level and description of its band (NULL where none matches)."""
+    values = readings.where(F.col("value").isNotNull()).select("value").distinct()
+    return band_join(values, truncate_to_long("value"), levels, {"level": "level", "description": "description"})
+
+
 def station_summary(readings: DataFrame, levels: DataFrame) -> DataFrame:
     """Per station: floored mean, rounded extremes, and the band of each.
 

@@ -18,26 +18,9 @@ from airshed.operators.evaluate import evaluate_once
 S = T.StringType()
 
 # The fields of a snapshot document that the warehouse uses; the parser skips
-# all others. Every leaf is read as text; a JSON number arrives as its literal
-# text.
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("stationID", S),
-        T.StructField("areaEN", S),
-        T.StructField("lat", S),
-        T.StructField("long", S),
-        T.StructField(
-            "AQILast",
-            T.StructType(
-                [
-                    T.StructField("date", S),
-                    T.StructField("PM25", T.StructType([T.StructField("aqi", S)])),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt_record", S),
-    ]
-)
+# all others. Every field is read as text, a nested one as its JSON text, so
+# no value of any type makes an object unreadable.
+SNAPSHOT_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, S) for name in ("stationID", "areaEN", "lat", "long", "AQILast")]))
 
 ACCEPTED = "accepted"
 NO_RESPONSE = "no_response"
@@ -55,14 +38,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     body, status = F.col("body"), F.col("http_status")
     # Only answers with status 200 are parsed at all.
-    doc = F.when(
-        status == 200,
-        F.from_json(body, SNAPSHOT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
-    )
-    blank = F.btrim(body, F.lit(" \t\n\r")) == ""
+    # Inside brackets, text before or after the object breaks the array and a second object lengthens it.
+    docs = F.when(status == 200, F.from_json(F.concat(F.lit("["), body, F.lit("]")), SNAPSHOT_SCHEMA, {"allowSingleQuotes": "false"}))
     # One parse per answer, however many filters later test the parsed fields.
-    parsed = evaluate_once(payloads, {"_doc": doc})
-    is_object = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull() & ~blank
+    parsed = evaluate_once(payloads, {"_docs": docs}).withColumn("_doc", F.get("_docs", F.lit(0)))
+    is_object = F.coalesce((F.size("_docs") == 1) & F.col("_doc").isNotNull(), F.lit(False))
     outcome = (
         F.when(body.isNull(), F.lit(NO_RESPONSE))
         .when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
@@ -74,8 +54,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         *[F.col(c) for c in payloads.columns],
         outcome.alias("outcome"),
         F.when(accepted, F.col("_doc.stationID")).alias("station_code"),
-        F.when(accepted, parse_reading_date(F.col("_doc.AQILast.date"))).alias("date"),
-        F.when(accepted, parse_reading_number(F.col("_doc.AQILast.PM25.aqi"))).alias("value"),
+        F.when(accepted, parse_reading_date(F.get_json_object("_doc.AQILast", "$.date"))).alias("date"),
+        F.when(accepted, parse_reading_number(F.get_json_object("_doc.AQILast", "$.PM25.aqi"))).alias("value"),
         F.when(accepted, F.col("_doc.areaEN")).alias("area"),
         F.when(accepted, F.col("_doc.lat")).alias("lat_text"),
         F.when(accepted, F.col("_doc.long")).alias("long_text"),

@@ -1,8 +1,8 @@
 """Reading spreadsheet tabs exported as CSV files.
 
 An exported tab has its header in the first row and every cell as text.
-``read_sheet_export`` keeps a column range by position (``A:C`` is the first
-three columns), names the columns from the header or from the caller, and
+``read_sheet_export`` keeps a column range by position (``B:C`` is the second
+and third column), names the columns from the header or from the caller, and
 types nothing: typing is the job of the sheet rules in ``airshed.plans.sheets``.
 """
 
@@ -14,25 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def column_range_width(cell_range: str) -> int:
-    """Number of columns of a range such as ``A:C`` (3) or ``A:D`` (4)."""
-    first, last = (part.strip().upper() for part in cell_range.split(":"))
+def column_positions(cell_range: str) -> tuple[int, int]:
+    """First position and end of a range such as ``A:C`` (0, 3) or ``B:C`` (1, 3)."""
 
-    def index(letters: str) -> int:
+    def number(letters: str) -> int:
         n = 0
-        for ch in letters:
-            n = n * 26 + (ord(ch) - ord("A") + 1)
+        for letter in letters.strip().upper():
+            n = n * 26 + (ord(letter) - ord("A") + 1)
         return n
 
-    return index(last) - index(first) + 1
+    first, last = map(number, cell_range.split(":"))
+    return first - 1, last
 
 
-def read_sheet_export(
-    spark: SparkSession, path: str, cell_range: str, names: Sequence[str] | None = None
-) -> DataFrame:
-    """The first columns of an exported tab as strings, one row per data row."""
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    width = column_range_width(cell_range)
-    cols = raw.columns[:width]
-    out_names = list(names) if names else cols
-    return raw.select(*[F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(cols, out_names)])
+def read_sheet_export(spark: SparkSession, path: str, cell_range: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The columns of a range of an exported tab as strings, one row per data row.
+
+    Cells may hold line breaks and doubled quotes inside quotes.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    first, end = column_positions(cell_range)
+    cols = raw.columns[first:end]
+    return raw.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(cols, names or cols, strict=True)])

@@ -8,8 +8,8 @@ either the old complete table or the new complete one, never a half-written
 folder. A write that stops part-way leaves an uncommitted folder that no
 reader ever opens.
 
-Every table operation is idempotent on equal inputs (replace, create-if-
-absent and keyed upsert), so a job that stops anywhere can simply be run
+Every table operation is idempotent on equal inputs (replace and keyed
+upsert), so a job that stops anywhere can simply be run
 again. The commit record also carries the job's run id, which lets a
 restarted run skip steps that already committed.
 
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from airshed.operators.keys import require_unique_keys, upsert_by_key
 from airshed.operators.layout import cluster_by
+from airshed.session import scratch_root
 
 LOG_SCHEMA = T.StructType(
     [
@@ -73,8 +74,10 @@ class Warehouse:
             )
             latest = log.groupBy("table").agg(F.max(F.struct("seq", "snapshot", "run_id", "partition_by", "schema_json")).alias("c"))
             rows = latest.collect()
-        except AnalysisException:
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # a new warehouse
         return {
             r["table"]: Commit(
                 r["table"],
@@ -148,13 +151,6 @@ class Warehouse:
         self._current[table] = commit
         return commit
 
-    def create_if_absent(self, table: str, df: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> bool:
-        """Create the table from ``df`` unless it already exists; True when created."""
-        if self.exists(table):
-            return False
-        self.replace(table, df, run_id, partition_by)
-        return True
-
     def upsert(
         self,
         table: str,
@@ -171,6 +167,9 @@ class Warehouse:
         ``source``. A repeated non-NULL key in ``source`` raises before
         anything is written.
         """
+        # The checks and the merge each read the source; derive it once.
+        scratch_root(self.spark)
+        source = source.checkpoint()
         if check_unique:
             require_unique_keys(source, keys, f"source of {table}")
         target = self.read(table) if self.exists(table) else initial

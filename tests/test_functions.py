@@ -92,12 +92,13 @@ def test_cast_by_name_skips_absent_and_ignores_case(spark):
 
 
 def test_sheet_export_reads_a_column_range(spark, tmp_path):
-    from airshed.sources.sheets import column_range_width, read_sheet_export
+    from airshed.sources.sheets import read_sheet_export
 
     # A made-up exported tab with an extra column beyond the range.
     path = tmp_path / "provinces.csv"
     path.write_text("province_id,province_name,region_id,note\n 12,Yai Kaeo,3,x\n13,,4.0,y\n")
     df = read_sheet_export(spark, str(path), "A:C")
-    assert column_range_width("A:D") == 4
     assert df.columns == ["province_id", "province_name", "region_id"]
     assert [tuple(r) for r in df.collect()] == [(" 12", "Yai Kaeo", "3"), ("13", None, "4.0")]
+    path.write_text('province_id,province_name,region_id\n12,"Yai\nKaeo ""Old""",3\n')
+    assert [tuple(r) for r in read_sheet_export(spark, str(path), "B:C", ["name", "region"]).collect()] == [('Yai\nKaeo "Old"', "3")]

@@ -72,6 +72,24 @@ def test_two_day_refresh(spark, scratch):
     assert {t: table_rows(wh, t) for t in before} == before
 
 
+def test_views_serve_other_sessions_and_follow_the_refresh(spark, scratch):
+    root = os.path.join(scratch, "warehouse")
+    for name, folder in (("day1", day1), ("day2", day2)):
+        wh = refresh_warehouse(spark, folder(os.path.join(scratch, name)), root, name)
+        other = spark.newSession()
+        for view, df in warehouse_views(wh).items():
+            published = other.table(view)
+            assert published.dtypes == df.dtypes
+            assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_rows_without_an_id_are_not_added_again(spark, scratch):
+    data = write_folder(os.path.join(scratch, "data"), history=[("01-03-2024", "01t", "5")], provinces=[("1", "Bangkok", "1"), ("", "Nowhere", "1")])
+    root = os.path.join(scratch, "warehouse")
+    runs = [table_rows(refresh_warehouse(spark, data, root, f"run{i}"), "provinces") for i in range(3)]
+    assert len(runs[0]) == 2 and runs[0] == runs[1] == runs[2]
+
+
 def test_history_correction_beats_stored_value(spark, scratch):
     root = os.path.join(scratch, "warehouse")
     refresh_warehouse(spark, day1(os.path.join(scratch, "d1")), root, "day1")
