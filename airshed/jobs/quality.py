@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.base_sql import BASE_SQL, date_sql, number_sql
 from airshed.jobs.inputs import Inputs
-from airshed.plans import quality, sheets
+from airshed.plans import quality, readings, sheets
 
 
 def sheet_quality_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,12 @@ def band_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.band_problems(sheets.levels(Inputs(spark, data_dir).raw("level_sheet")))
 
 
+def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input row of a readings refresh accounted for: unreadable, rejected, used or overridden."""
+    i = Inputs(spark, data_dir)
+    return readings.reconcile(i.parsed_payloads, i.history, i.stored_readings)
+
+
 # -- reference SQL (DuckDB) -------------------------------------------------------
 
 SHEET_QUALITY_BY_STATION_SQL = f"""
@@ -97,3 +103,21 @@ SELECT 'open_bound' AS kind, level AS level_a, CAST(NULL AS BIGINT) AS level_b F
 UNION ALL SELECT 'inverted', level, NULL FROM bands WHERE min > max
 UNION ALL SELECT 'overlap', a.level, b.level FROM good a JOIN good b
   ON a.level < b.level AND a.min <= b.max AND b.min <= a.max"""
+
+
+REFRESH_RECONCILIATION_SQL = BASE_SQL + """,
+names AS (SELECT * FROM (VALUES (0, 'live'), (1, 'history'), (2, 'stored')) AS t(r, source)),
+held AS (SELECT r, date, station_code, max(value) AS value FROM sources WHERE date IS NOT NULL AND station_code IS NOT NULL GROUP BY 1, 2, 3),
+judged AS (
+  SELECT h.r, h.r > m.best AS beaten, h.value IS DISTINCT FROM f.value AS differs
+  FROM held h JOIN merged m USING (date, station_code) JOIN readings f USING (date, station_code)
+)
+SELECT source,
+  CASE r WHEN 0 THEN (SELECT count(*) FROM station_payloads) ELSE (SELECT count(*) FROM sources s WHERE s.r = n.r) END AS input_count,
+  CASE r WHEN 0 THEN (SELECT count(*) FROM parsed_payloads WHERE outcome <> 'accepted') ELSE 0 END AS unreadable_count,
+  (SELECT count(*) FROM sources s WHERE s.r = n.r AND (date IS NULL OR station_code IS NULL)) AS rejected_count,
+  (SELECT count(*) FROM judged j WHERE j.r = n.r) AS key_count,
+  (SELECT count(*) FROM judged j WHERE j.r = n.r AND NOT beaten) AS used_count,
+  (SELECT count(*) FROM judged j WHERE j.r = n.r AND beaten) AS overridden_count,
+  (SELECT count(*) FROM judged j WHERE j.r = n.r AND beaten AND differs) AS changed_count
+FROM names n"""

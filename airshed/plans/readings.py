@@ -14,11 +14,16 @@ partition, not its raw rows.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.sources.payloads import ACCEPTED
+
 KEY = ["date", "station_code"]
 LIVE, HISTORY, STORED = "live", "history", "stored"
 PRIORITY = (LIVE, HISTORY, STORED)
@@ -73,6 +78,57 @@ def full_reload(live: DataFrame, history: DataFrame) -> DataFrame:
     return merge_sources([(LIVE, live), (HISTORY, history)])
 
 
+def replay(live: DataFrame, history: DataFrame, stored: DataFrame, last_day: datetime.date | None) -> DataFrame:
+    """The table that one refresh per landing day would leave, as a single aggregation.
+
+    ``live`` also has ``landed_on``. Every run reads the whole history, so for a
+    key live rows of the last day come first, then history, then the latest
+    earlier day with live rows, then the stored reading.
+    """
+    earlier = F.lit(last_day).cast("date") > F.col("landed_on")
+    tagged = (
+        live.select(*KEY, "value", "landed_on", F.when(earlier, 2).otherwise(0).alias("_rank"))
+        .unionByName(history.select(*KEY, "value", F.lit(None).cast("date").alias("landed_on"), F.lit(1).alias("_rank")))
+        .unionByName(stored.select(*KEY, "value", F.lit(None).cast("date").alias("landed_on"), F.lit(3).alias("_rank")))
+    )
+    keyed = tagged.where(F.col("date").isNotNull() & F.col("station_code").isNotNull())
+    # The smallest rank wins, then the latest day, then the largest value.
+    first = F.max(F.struct((-F.col("_rank")).alias("rank"), "landed_on", "value"))
+    return keyed.groupBy(*KEY).agg(first.alias("_first")).select(*KEY, F.col("_first.value").alias("value"))
+
+
+def reconcile(parsed: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a refresh does with the rows of each source: one row per source, empty ones included.
+
+    ``parsed`` holds all landed answers. One aggregation by key over the three
+    sources, and one over its result.
+    """
+    sources = [parsed.withColumn("_bad", F.col("outcome") != ACCEPTED), history.withColumn("_bad", F.lit(False)), stored.withColumn("_bad", F.lit(False))]
+    tagged = reduce(DataFrame.unionByName, [df.select(*KEY, "value", "_bad", F.lit(i).alias("_rank")) for i, df in enumerate(sources)])
+    per_source = []
+    for i in range(len(sources)):
+        own = F.col("_rank") == i
+        per_source += [F.count_if(own).alias(f"_n{i}"), F.count_if(own & F.col("_bad")).alias(f"_bad{i}"), F.max(F.when(own, F.col("value"))).alias(f"_v{i}")]
+    keyed = F.col("date").isNotNull() & F.col("station_code").isNotNull()
+    final = F.when(F.col("_n0") > 0, F.col("_v0")).when(F.col("_n1") > 0, F.col("_v1")).otherwise(F.col("_v2"))
+    by_key = tagged.groupBy(*KEY).agg(*per_source).select("*", keyed.alias("_keyed"), final.alias("_final"))
+    rows = []
+    for i, name in enumerate(PRIORITY):
+        held = F.col("_keyed") & (F.col(f"_n{i}") > 0)
+        beaten = held & reduce(or_, [F.col(f"_n{j}") > 0 for j in range(i)], F.lit(False))
+        rows.append(F.struct(
+            F.lit(name).alias("source"),
+            F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias("input_count"),
+            F.coalesce(F.sum(f"_bad{i}"), F.lit(0)).alias("unreadable_count"),
+            F.coalesce(F.sum(F.when(~F.col("_keyed"), F.col(f"_n{i}") - F.col(f"_bad{i}"))), F.lit(0)).alias("rejected_count"),
+            F.count_if(held).alias("key_count"),
+            F.count_if(held & ~beaten).alias("used_count"),
+            F.count_if(beaten).alias("overridden_count"),
+            F.count_if(beaten & ~F.col(f"_v{i}").eqNullSafe(F.col("_final"))).alias("changed_count"),
+        ))
+    return by_key.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
 def per_key_max(df: DataFrame) -> DataFrame:
     """Largest value per non-NULL key (NULL only when all values are NULL)."""
     keyed = df.where(F.col("date").isNotNull() & F.col("station_code").isNotNull())

@@ -33,8 +33,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``outcome`` and the typed reading fields to every landed answer.
 
     Output columns: the landed columns plus ``outcome`` ('accepted' or a
-    reject reason), ``station_code``, ``date``, ``value``, ``area``, ``lat_text``
-    and ``long_text``. Reading fields are NULL for rejected rows.
+    reject reason), ``station_code``, ``date``, ``value``, ``area``, ``lat_text``,
+    ``long_text`` and ``measurements``, the JSON text of all pollutants. Reading
+    fields are NULL for rejected rows.
     """
     body, status = F.col("body"), F.col("http_status")
     # Only answers with status 200 are parsed at all.
@@ -59,6 +60,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.when(accepted, F.col("_doc.areaEN")).alias("area"),
         F.when(accepted, F.col("_doc.lat")).alias("lat_text"),
         F.when(accepted, F.col("_doc.long")).alias("long_text"),
+        F.when(accepted, F.col("_doc.AQILast")).alias("measurements"),
     )
 
 
