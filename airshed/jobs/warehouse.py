@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from airshed.jobs.base_sql import BASE_SQL, integer_sql
 from airshed.jobs.inputs import Inputs
 from airshed.operators.keys import require_unique_keys
 from airshed.plans import marts, readings, sheets, stations
-from airshed.session import new_scratch_path
-from airshed.sources.payloads import accepted_readings, rejected_payloads
+from airshed.session import new_scratch_path, scratch_root
+from airshed.sources.payloads import ACCEPTED, accepted_readings, rejected_payloads
 from airshed.storage.warehouse import Warehouse
 
 VIEW_NAMES = ("enriched_readings", "station_summary", "reading_calendar", "burned_areas_dated")
@@ -121,22 +122,37 @@ def refresh_warehouse(
     step("burned_areas", lambda: wh.replace("burned_areas", i.burned, run_id, partition_by=["year"]))
     step("factory_areas", lambda: wh.replace("factory_areas", i.factories, run_id, partition_by=["province_id"]))
 
-    live = accepted_readings(parsed)
-    step("reading_rejects", lambda: wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(live, i.history)), run_id))
-    step(
-        "readings",
-        lambda: wh.replace(
-            "readings",
-            readings.refresh(live, i.history, wh.read_or("readings", i.stored_readings)),
-            run_id,
-            partition_by=["date"],
-            sort_by=["station_code"],
-        ),
-    )
+    # Typed once for both steps, and only when one of them still has to run.
+    typed = cache(lambda: typed_once(accepted_readings(parsed), i.history))
+    step("reading_rejects", lambda: wh.replace("reading_rejects", readings.null_key_rows(typed()), run_id))
+    step("readings", lambda: merge_readings(wh, typed(), i.stored_readings, run_id))
     step("views", lambda: publish_warehouse_views(wh, run_id), table="burned_areas_dated")
     return wh
 
 
+def typed_once(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Live and history rows with their source, parsed once and kept in the checkpoint folder."""
+    scratch_root(live.sparkSession)
+    return readings.stacked(live, history).checkpoint()
+
+
+def merge_readings(wh: Warehouse, typed: DataFrame, stored: DataFrame, run_id: str) -> None:
+    """Merge typed rows into the readings table; ``stored`` is the target of the first run.
+
+    Later runs look for the keys whose value changes and rewrite only their years.
+    """
+    live, history = (typed.where(F.col("source") == source) for source in (readings.LIVE, readings.HISTORY))
+    if not wh.exists("readings"):
+        wh.replace("readings", readings.refresh(live, history, stored), run_id, partition_by=["date"], sort_by=["station_code"])
+        return
+    current = wh.read("readings")
+    changes = readings.changed_rows(readings.full_reload(live, history), current).checkpoint()
+    # One number per calendar year of the record.
+    years = [row.year for row in changes.select(F.year("date").alias("year")).distinct().collect()]
+    untouched = current.where(F.year("date").isin(*years)).join(changes, readings.KEY, "left_anti")
+    wh.replace_years("readings", untouched.unionByName(changes), years, "date", run_id, sort_by=["station_code"])
+
+
 def warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
     """The four reporting views as DataFrames over the current snapshots."""
     r, levels = wh.read("readings"), wh.read("levels")
@@ -239,9 +255,9 @@ def refresh_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored, history and live readings into the readings table (live wins)."""
     i = Inputs(spark, data_dir)
     wh, run = _fresh(spark, "readings")
-    wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(i.live, i.history)), run)
-    stored = wh.read_or("readings", i.stored_readings)
-    wh.replace("readings", readings.refresh(i.live, i.history, stored), run, partition_by=["date"], sort_by=["station_code"])
+    typed = typed_once(i.live, i.history)
+    wh.replace("reading_rejects", readings.null_key_rows(typed), run)
+    merge_readings(wh, typed, i.stored_readings, run)
     return wh.read("readings")
 
 
@@ -249,8 +265,23 @@ def full_reload_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the readings table from history and live answers alone."""
     i = Inputs(spark, data_dir)
     wh, run = _fresh(spark, "reload")
-    wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(i.live, i.history)), run)
-    wh.replace("readings", readings.full_reload(i.live, i.history), run, partition_by=["date"], sort_by=["station_code"])
+    typed = typed_once(i.live, i.history)
+    wh.replace("reading_rejects", readings.null_key_rows(typed), run)
+    merged = readings.full_reload(typed.where(F.col("source") == readings.LIVE), typed.where(F.col("source") == readings.HISTORY))
+    wh.replace("readings", merged, run, partition_by=["date"], sort_by=["station_code"])
+    return wh.read("readings")
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table as one daily run per landing day would have left it, caught up in a single run."""
+    i = Inputs(spark, data_dir)
+    scratch_root(spark)
+    live = i.parsed_payloads.where(F.col("outcome") == ACCEPTED).select("date", "station_code", "value", F.to_date("landed_at").alias("landed_on")).checkpoint()
+    history = i.history.checkpoint()
+    last_day = i.raw("station_payloads").agg(F.to_date(F.max("landed_at"))).first()[0]
+    wh, run = _fresh(spark, "replay")
+    wh.replace("reading_rejects", readings.null_key_rows(readings.stacked(live, history)), run)
+    wh.replace("readings", readings.replay(live, history, i.stored_readings, last_day), run, partition_by=["date"], sort_by=["station_code"])
     return wh.read("readings")
 
 
@@ -318,3 +349,19 @@ SELECT date, station_code, CASE best WHEN 0 THEN v0 ELSE v1 END AS value FROM re
 DAILY_WAREHOUSE_REFRESH_SQL = REFRESH_READINGS_SQL
 
 RESUME_INTERRUPTED_REFRESH_SQL = REFRESH_READINGS_SQL
+
+REPLAY_DAILY_RUNS_SQL = BASE_SQL + """,
+landed AS (
+  SELECT l.date, l.station_code, l.value, CAST(p.landed_at AS DATE) AS day FROM live l JOIN station_payloads p USING (fetch_id)
+),
+ranked AS (
+  SELECT date, station_code, value, day,
+    CASE WHEN day = (SELECT CAST(max(landed_at) AS DATE) FROM station_payloads) THEN 0 ELSE 2 END AS r FROM landed
+  UNION ALL SELECT date, station_code, value, NULL, 1 FROM typed_history
+  UNION ALL SELECT date, station_code, value, NULL, 3 FROM stored_readings
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY date, station_code ORDER BY r, day DESC NULLS LAST, value DESC NULLS LAST) AS n
+  FROM ranked WHERE date IS NOT NULL AND station_code IS NOT NULL
+)
+SELECT date, station_code, value FROM ordered WHERE n = 1"""

@@ -73,6 +73,13 @@ def refresh(live: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame
     return merge_sources([(LIVE, live), (HISTORY, history), (STORED, stored)])
 
 
+def changed_rows(updates: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of ``updates`` whose key ``current`` lacks or holds with another value; both have one row per key."""
+    held = current.select(*KEY, F.struct("value").alias("_held"))
+    # A missing key differs from a key with a NULL value.
+    return updates.join(held, KEY, "left").where(~F.col("_held").eqNullSafe(F.struct("value"))).select(*KEY, "value")
+
+
 def full_reload(live: DataFrame, history: DataFrame) -> DataFrame:
     """Live beats history; stored readings are discarded."""
     return merge_sources([(LIVE, live), (HISTORY, history)])

@@ -13,16 +13,21 @@ upsert), so a job that stops anywhere can simply be run
 again. The commit record also carries the job's run id, which lets a
 restarted run skip steps that already committed.
 
+A large table of dated rows can be rewritten by the year: ``replace_years``
+writes only the years whose rows change, and the commit record says which
+snapshot holds each rewritten year.
+
 Assumes a single writer per table at a time, as a scheduled daily job is.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +47,13 @@ LOG_SCHEMA = T.StructType(
         T.StructField("partition_by", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.StringType()),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("year_column", T.StringType()),
+        T.StructField("rewritten", T.ArrayType(T.StructType([T.StructField("snapshot", T.StringType()), T.StructField("years", T.ArrayType(T.IntegerType()))]))),
     ]
 )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
     table: str
     seq: int
@@ -54,6 +61,9 @@ class Commit:
     run_id: str
     partition_by: tuple[str, ...]
     schema_json: str
+    # Years held by newer snapshots than ``snapshot``, by the year of ``year_column``.
+    year_column: str | None = None
+    rewritten: tuple[tuple[str, tuple[int, ...]], ...] = ()
 
 
 class Warehouse:
@@ -72,7 +82,7 @@ class Warehouse:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_log")
             )
-            latest = log.groupBy("table").agg(F.max(F.struct("seq", "snapshot", "run_id", "partition_by", "schema_json")).alias("c"))
+            latest = log.groupBy("table").agg(F.max(F.struct("seq", "snapshot", "run_id", "partition_by", "schema_json", "year_column", "rewritten")).alias("c"))
             rows = latest.collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -86,6 +96,8 @@ class Warehouse:
                 r["c"]["run_id"],
                 tuple(r["c"]["partition_by"] or ()),
                 r["c"]["schema_json"],
+                r["c"]["year_column"],
+                tuple((part["snapshot"], tuple(part["years"])) for part in r["c"]["rewritten"] or ()),
             )
             for r in rows
         }
@@ -106,9 +118,18 @@ class Warehouse:
         commit = self._current.get(table)
         if commit is None:
             raise KeyError(f"table {table!r} has no committed snapshot under {self.root}")
+        base = self._scan(commit, commit.snapshot)
+        if not commit.rewritten:
+            return base
+        year = F.year(commit.year_column)
+        newer = [year_number for _, years in commit.rewritten for year_number in years]
+        parts = [self._scan(commit, snapshot).where(year.isin(*years)) for snapshot, years in commit.rewritten]
+        return reduce(DataFrame.unionByName, parts, base.where(~year.isin(*newer)))
+
+    def _scan(self, commit: Commit, snapshot: str) -> DataFrame:
         # The stored schema keeps partition column types and the column order.
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
-        return self.spark.read.schema(schema).parquet(self.path_of(commit)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{commit.table}/{snapshot}").select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
     def replace(
@@ -125,30 +146,46 @@ class Warehouse:
         partition value) and sorted within files by ``sort_by``, which keeps
         Parquet statistics tight for filters on those columns.
         """
-        prev = self._current.get(table)
-        seq = (prev.seq + 1) if prev else 1
+        seq = self._next_seq(table)
+        snapshot = self._write(table, seq, df, partition_by, sort_by)
+        return self._commit(Commit(table, seq, snapshot, run_id, tuple(partition_by), df.schema.json()))
+
+    def replace_years(self, table: str, df: DataFrame, years: Sequence[int], year_column: str, run_id: str, sort_by: Sequence[str] = ()) -> Commit:
+        """Replace the rows of ``years`` by ``df``, which holds rows of those years only.
+
+        ``year_column`` is a date column without NULLs, best one that the table
+        is partitioned by, as readers then skip the folders of replaced years.
+        Without any year, only the run is recorded.
+        """
+        current, seq = self._current[table], self._next_seq(table)
+        kept = [(snapshot, tuple(y for y in held if y not in years)) for snapshot, held in current.rewritten]
+        rewritten = [part for part in kept if part[1]]
+        if years:
+            snapshot = self._write(table, seq, df.select(*self._scan(current, current.snapshot).columns), current.partition_by, sort_by)
+            rewritten.append((snapshot, tuple(sorted(years))))
+        return self._commit(dataclasses.replace(current, seq=seq, run_id=run_id, year_column=year_column, rewritten=tuple(rewritten)))
+
+    def _next_seq(self, table: str) -> int:
+        current = self._current.get(table)
+        return current.seq + 1 if current else 1
+
+    def _write(self, table: str, seq: int, df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> str:
+        """Write ``df`` to a new snapshot folder and return its name."""
         snapshot = f"v{seq:06d}-{uuid.uuid4().hex[:12]}"
-        writer = df
+        rows = df
         if partition_by:
             # One writer task per partition value keeps one file per partition.
-            writer = cluster_by(df, *partition_by)
-            if sort_by:
-                writer = writer.sortWithinPartitions(*partition_by, *sort_by)
-        elif sort_by:
-            writer = df.sortWithinPartitions(*sort_by)
-        w = writer.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{self.root}/{table}/{snapshot}")
-        schema_json = df.schema.json()
-        commit = Commit(table, seq, snapshot, run_id, tuple(partition_by), schema_json)
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        record = self.spark.createDataFrame(
-            [(table, seq, snapshot, run_id, list(partition_by), now, schema_json)],
-            LOG_SCHEMA,
-        )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{table}/{seq:06d}-{snapshot}")
-        self._current[table] = commit
+            rows = cluster_by(df, *partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.root}/{table}/{snapshot}")
+        return snapshot
+
+    def _commit(self, commit: Commit) -> Commit:
+        record = dataclasses.asdict(commit) | {"committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
+        row = self.spark.createDataFrame([tuple(record[name] for name in LOG_SCHEMA.fieldNames())], LOG_SCHEMA)
+        row.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{commit.table}/{commit.seq:06d}-{uuid.uuid4().hex[:12]}")
+        self._current[commit.table] = commit
         return commit
 
     def upsert(

@@ -72,6 +72,30 @@ def test_two_day_refresh(spark, scratch):
     assert {t: table_rows(wh, t) for t in before} == before
 
 
+def test_only_years_with_changes_are_rewritten(spark, scratch):
+    root = os.path.join(scratch, "warehouse")
+
+    def run(name: str, *history: tuple, answers: tuple = ()) -> tuple[set, set]:
+        data = write_folder(os.path.join(scratch, name), history=list(history), answers=list(answers))
+        wh = refresh_warehouse(spark, data, root, name)
+        files = {f for f in wh.read("readings").inputFiles()}
+        return {(r.date.isoformat(), r.station_code, r.value) for r in wh.read("readings").collect()}, files
+
+    start = [("01-01-2022", "01t", "1"), ("01-01-2023", "01t", "2"), ("31-12-2024", "01t", "3"), ("30-12-2024", "02t", "N/A")]
+    first, first_files = run("first", *start)
+    same, same_files = run("same", *start)
+    assert same == first and same_files == first_files
+
+    second, second_files = run("second", ("31-12-2024", "01t", "4"), ("30-12-2024", "02t", "7"), ("05-01-2025", "03t", "5"))
+    assert second == {("2022-01-01", "01t", 1.0), ("2023-01-01", "01t", 2.0), ("2024-12-31", "01t", 4.0), ("2024-12-30", "02t", 7.0), ("2025-01-05", "03t", 5.0)}
+    new = {f for f in second_files if f not in first_files}
+    assert {f.split("date=")[1][:4] for f in new} == {"2024", "2025"}
+
+    third, _ = run("third", ("05-01-2025", "03t", "N/A"), ("01-01-2022", "01t", "9"))
+    assert third == (second - {("2022-01-01", "01t", 1.0), ("2025-01-05", "03t", 5.0)}) | {("2022-01-01", "01t", 9.0), ("2025-01-05", "03t", None)}
+    assert {tuple(r) for r in Warehouse(spark, root).read("readings").selectExpr("string(date)", "station_code", "value").collect()} == third
+
+
 def test_views_serve_other_sessions_and_follow_the_refresh(spark, scratch):
     root = os.path.join(scratch, "warehouse")
     for name, folder in (("day1", day1), ("day2", day2)):
