@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from airshed.jobs.base_sql import BASE_SQL, integer_sql
 from airshed.jobs.inputs import Inputs
 from airshed.operators.keys import require_unique_keys
-from airshed.plans import marts, readings, sheets, stations
+from airshed.plans import areas, marts, readings, sheets, stations
 from airshed.session import new_scratch_path, scratch_root
 from airshed.sources.payloads import ACCEPTED, accepted_readings, rejected_payloads
 from airshed.storage.warehouse import Warehouse
@@ -180,6 +181,67 @@ def publish_warehouse_views(wh: Warehouse, run_id: str) -> list[str]:
     return names
 
 
+# Tables of the reporting model with their documented keys.
+MODEL_KEYS = {
+    "pm2_5": ["date", "province_id", "region_id", "station_code", "level"],
+    "dates": ["date"],
+    "provinces": ["province_id"],
+    "regions": ["region_id"],
+    "factory_types": ["factory_type_id"],
+    "level": ["level"],
+    "stations": ["station_code"],
+    "burned_areas": ["region_id", "province_id", "date"],
+    "province_factories": ["factory_type_id", "region_id", "province_id"],
+    "station_summary": ["station_code", "avg_level", "max_level", "min_level"],
+}
+
+
+def write_reporting_model(wh: Warehouse, i: Inputs, run_id: str) -> None:
+    """Write the three facts of the reporting model and their shared dimensions.
+
+    Repeated ids of a tab are written as they are; ``key_report`` counts them.
+    Readings and stations feed several tables and are derived once.
+    """
+    scratch_root(wh.spark)
+    merged, stations_now = i.readings.checkpoint(), i.stations.checkpoint()
+    burned = marts.conform_to_region(marts.burned_areas_dated(i.burned), i.provinces, ["year", "province_id", "region_id", "burned_area", "date"])
+    model = {
+        "pm2_5": marts.enriched_readings(merged, stations_now, i.provinces, i.levels),
+        "dates": marts.reading_calendar(merged),
+        "provinces": i.province_rows,
+        "regions": i.region_rows,
+        "factory_types": i.factory_type_rows,
+        "level": i.levels,
+        "stations": stations_now,
+        "burned_areas": burned,
+        "province_factories": areas.conform_factories(i.factories, i.provinces),
+        "station_summary": marts.station_summary(merged, i.levels),
+    }
+    for name, df in model.items():
+        wh.replace(name, df, run_id)
+
+
+def key_report(wh: Warehouse) -> DataFrame:
+    """Rows of each table of the reporting model, rows that repeat a key, and rows with a NULL in their key."""
+    reports = []
+    for name, keys in MODEL_KEYS.items():
+        has_null = reduce(or_, [F.col(key).isNull() for key in keys])
+        groups = wh.read(name).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("_null", has_null)
+        counts = groups.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys"), F.sum(F.when(F.col("_null"), F.col("n"))).alias("nulls"))
+        rows = F.coalesce("rows", F.lit(0))
+        reports.append(counts.select(
+            F.lit(name).alias("table_name"), rows.alias("row_count"), (rows - F.col("keys")).alias("repeated_key_count"), F.coalesce("nulls", F.lit(0)).alias("null_key_count")
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def publish_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole reporting model for dashboards and check its documented keys."""
+    wh, run = _fresh(spark, "reporting-model")
+    write_reporting_model(wh, Inputs(spark, data_dir), run)
+    return key_report(wh)
+
+
 def _fresh(spark: SparkSession, prefix: str) -> tuple[Warehouse, str]:
     root = new_scratch_path(spark, prefix)
     return Warehouse(spark, root), uuid.uuid4().hex[:8]
@@ -365,3 +427,33 @@ ordered AS (
   FROM ranked WHERE date IS NOT NULL AND station_code IS NOT NULL
 )
 SELECT date, station_code, value FROM ordered WHERE n = 1"""
+
+_MODEL_SOURCES = {
+    "pm2_5": "enriched",
+    "dates": "(SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM readings)",
+    "provinces": "province_rows",
+    "regions": f"(SELECT {integer_sql('region_id')} AS region_id FROM region_sheet)",
+    "factory_types": "factory_type_rows",
+    "level": "levels",
+    "stations": "stations",
+    "burned_areas": "(SELECT b.*, p.region_id FROM burned_dated b LEFT JOIN provinces p USING (province_id))",
+    "province_factories": "(SELECT f.*, p.region_id FROM factories f LEFT JOIN provinces p USING (province_id))",
+    "station_summary": "summary",
+}
+
+PUBLISH_REPORTING_MODEL_SQL = BASE_SQL + """,
+stats AS (
+  SELECT station_code, CAST(floor(avg(value)) AS BIGINT) AS a, CAST(round(max(value)) AS BIGINT) AS x, CAST(round(min(value)) AS BIGINT) AS n
+  FROM readings GROUP BY 1
+),
+summary AS (
+  SELECT station_code, a.level AS avg_level, x.level AS max_level, n.level AS min_level FROM stats s
+  LEFT JOIN usable_levels a ON s.a BETWEEN a.min AND a.max
+  LEFT JOIN usable_levels x ON s.x BETWEEN x.min AND x.max
+  LEFT JOIN usable_levels n ON s.n BETWEEN n.min AND n.max
+)
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT row({', '.join(keys)})) AS repeated_key_count, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'{key} IS NULL' for key in keys)}) AS null_key_count FROM {_MODEL_SOURCES[name]}"
+    for name, keys in MODEL_KEYS.items()
+)

@@ -69,9 +69,11 @@ class FileTransport:
         return 200, "".join(parts).rstrip("\n"), None
 
 
-def fetch_snapshots(station_ids: DataFrame, transport) -> DataFrame:
+def fetch_snapshots(station_ids: DataFrame, transport, slots: int = 32) -> DataFrame:
     """Ask ``transport`` for every id in column ``requested_id``; one landed row each.
 
+    The ids are dealt to ``slots`` tasks, which is how many requests the service
+    gets at a time at most.
     ``fetch_id`` is a hash of the id and request time, so rows of one run
     never collide.
     """
@@ -89,7 +91,8 @@ def fetch_snapshots(station_ids: DataFrame, transport) -> DataFrame:
 
     # Ship this module's code with the function, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    landed = station_ids.select("requested_id").where(F.col("requested_id").isNotNull()).mapInPandas(fetch, FETCH_SCHEMA)
+    ids = station_ids.select("requested_id").where(F.col("requested_id").isNotNull()).repartition(slots)
+    landed = ids.mapInPandas(fetch, FETCH_SCHEMA)
     fetch_id = F.xxhash64("requested_id", F.unix_micros("fetched_at"))
     return landed.select(fetch_id.alias("fetch_id"), *LANDED_FIELDS).select(*RAW_SCHEMAS["station_payloads"].fieldNames())
 
