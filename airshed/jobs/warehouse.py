@@ -174,9 +174,8 @@ def publish_warehouse_views(wh: Warehouse, run_id: str) -> list[str]:
     """
     names = []
     for name, df in warehouse_views(wh).items():
-        commit = wh.replace(name, df, run_id)
-        columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in df.dtypes)
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{wh.path_of(commit)}`")
+        wh.replace(name, df, run_id)
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {wh.select_sql(name)}")
         names.append(name)
     return names
 

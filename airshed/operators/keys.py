@@ -71,7 +71,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
     partial results map-side before the shuffle: a key holding a large share
     of the rows costs no more shuffle volume than any other key.
     """
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in columns])).alias("_latest")
+    packed = F.max(F.struct(*order, *[c for c in columns if c not in order])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 

@@ -23,13 +23,13 @@ UNKNOWN_PROVINCE = "unknown_province"
 
 
 def latest_station_answers(parsed: DataFrame) -> DataFrame:
-    """station_code, station_address, lat_text, long_text of each station's latest accepted answer."""
+    """Each station's latest accepted answer: station_code, fetched_at, fetch_id, station_address, lat_text, long_text."""
     accepted = parsed.where((F.col("outcome") == ACCEPTED) & F.col("station_code").isNotNull())
     latest = latest_per_key(
         accepted,
         keys=["station_code"],
         order=["fetched_at", "fetch_id"],
-        columns=["area", "lat_text", "long_text"],
+        columns=["fetched_at", "fetch_id", "area", "lat_text", "long_text"],
     )
     return latest.withColumnRenamed("area", "station_address")
 
@@ -47,6 +47,8 @@ def split_addresses(latest: DataFrame) -> DataFrame:
         clean_province_name(raw).alias("province_text"),
         "lat_text",
         "long_text",
+        "fetched_at",
+        "fetch_id",
     )
 
 

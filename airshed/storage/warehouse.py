@@ -111,9 +111,6 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._current)
 
-    def path_of(self, commit: Commit) -> str:
-        return f"{self.root}/{commit.table}/{commit.snapshot}"
-
     def read(self, table: str) -> DataFrame:
         commit = self._current.get(table)
         if commit is None:
@@ -131,6 +128,22 @@ class Warehouse:
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
         return self.spark.read.schema(schema).parquet(f"{self.root}/{commit.table}/{snapshot}").select(*schema.fieldNames())
 
+    def select_sql(self, table: str) -> str:
+        """SQL for the rows of ``read(table)``, for views that outlive the session."""
+        commit = self._current[table]
+        fields = T.StructType.fromJson(json.loads(commit.schema_json)).fields
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+
+        def scan(snapshot: str) -> str:
+            return f"SELECT {columns} FROM parquet.`{self.root}/{table}/{snapshot}`"
+
+        if not commit.rewritten:
+            return scan(commit.snapshot)
+        year = f"year(`{commit.year_column}`)"
+        parts = [f"{scan(snapshot)} WHERE {year} IN ({', '.join(map(str, years))})" for snapshot, years in commit.rewritten]
+        newer = ", ".join(str(y) for _, years in commit.rewritten for y in years)
+        return " UNION ALL ".join([f"{scan(commit.snapshot)} WHERE {year} NOT IN ({newer})", *parts])
+
     # -- writes -----------------------------------------------------------
     def replace(
         self,
