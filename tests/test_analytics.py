@@ -12,7 +12,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import EARTH_RADIUS_KM
+from airshed.functions.geo import EARTH_RADIUS_KM, chord_for_distance, unit_vector
+from airshed.operators import spatial
 from airshed.operators.regression import ols_two
 from airshed.plans import analytics
 
@@ -58,6 +59,22 @@ def test_proximity_groups_match_brute_force(spark):
     assert got == expected
 
 
+def test_crowded_cells_are_linked_without_comparing_all_their_stations(spark):
+    # Two fields of 2,500 stations each, whose nearest edges lie about 3.5 km apart.
+    degree = math.radians(1) * EARTH_RADIUS_KM
+    field = [(i / 50 * 1.5 / degree, j / 50 * 1.5 / degree) for i in range(50) for j in range(50)]
+    near = {f"a{i:04d}": p for i, p in enumerate(field)}
+    far = {f"b{i:04d}": (p[0], p[1] + 5.0 / degree) for i, p in enumerate(field)}
+    smallest = min(_km(a, b) for a in list(near.values())[49::50] for b in list(far.values())[::50])
+    df = spark.createDataFrame([(k, *v) for k, v in (near | far).items()], "station_code string, lat double, long double")
+    x, y, z = unit_vector(F.col("lat"), F.col("long"))
+    sites = df.withColumnRenamed("station_code", "code").withColumns({"x": x, "y": y, "z": z})
+    for radius, sizes in ((smallest * 1.0001, {5000}), (smallest * 0.9999, {2500})):
+        _, compared = spatial.cell_links(sites, chord_for_distance(radius))
+        assert compared.count() < 0.05 * 2500**2
+        assert {r.group_size for r in analytics.proximity_groups(df, radius).select("group_size").distinct().collect()} == sizes
+
+
 def test_nearest_matches_brute_force(spark):
     pts = _points(seed=5, n=40)
     names = sorted(pts)
