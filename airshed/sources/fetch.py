@@ -14,14 +14,13 @@ answers from files, for offline runs and tests.
 from __future__ import annotations
 
 import datetime as _dt
-import glob
-import os
 import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,20 +51,22 @@ class HttpTransport:
 
 
 class FileTransport:
-    """Serve each station's answer from ``<root>/<key column>=<lower id>/`` text files."""
+    """Serve each station's answer from ``<root>/<key column>=<lower id>/`` text files, on any file system that executors reach."""
 
     def __init__(self, root: str, key_column: str = "station"):
-        self.root = root.replace("file:", "")
+        self.root = root
         self.key_column = key_column
 
     def __call__(self, station_id: str) -> tuple[int | None, str | None, str | None]:
-        files = sorted(glob.glob(os.path.join(self.root, f"{self.key_column}={station_id.lower()}", "part-*")))
+        system, root = pyarrow.fs.FileSystem.from_uri(self.root)
+        folder = pyarrow.fs.FileSelector(f"{root}/{self.key_column}={station_id.lower()}", allow_not_found=True)
+        files = sorted(f.path for f in system.get_file_info(folder) if f.base_name.startswith("part-"))
         if not files:
             return 404, '{"error": "station not found"}', None
         parts = []
         for path in files:
-            with open(path, encoding="utf-8") as fh:
-                parts.append(fh.read())
+            with system.open_input_stream(path) as stream:
+                parts.append(stream.read().decode())
         return 200, "".join(parts).rstrip("\n"), None
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import urllib.request
+
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airshed.sources.fetch import FileTransport, HttpTransport, fetch_snapshots
@@ -19,6 +23,23 @@ def test_unreachable_service_lands_no_response_rows(spark):
     assert outcomes == {"no_response"}
 
 
+def test_request_url_ends_with_the_id_in_lower_case(monkeypatch):
+    asked = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: asked.append((request.full_url, timeout)) or Reply(b"{}"))
+    assert HttpTransport("http://service.example/station?id=", timeout=3.0)("02T") == (200, "{}", None)
+    assert asked == [("http://service.example/station?id=02t", 3.0)]
+
+
+def test_requests_are_dealt_to_several_tasks(spark):
+    ids = spark.range(40).selectExpr("concat(id, 't') AS requested_id").coalesce(1)
+    asked = fetch_snapshots(ids, lambda station: (200, str(TaskContext.get().partitionId()), None), slots=8)
+    assert len({r.body for r in asked.collect()}) == 8
+
+
 def test_file_service_answers_and_misses(spark, tmp_path):
     # A made-up answer for one station; the other station has none.
     folder = tmp_path / "station=01t"
