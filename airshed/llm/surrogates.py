@@ -6,7 +6,8 @@ however it is punctuated, is replaced alike. A surrogate has the type and
 format of its value: digits stay digits, cards keep a valid check digit, given
 names stay names of the same gender and script. A check over all values sees to
 it that no two values share a surrogate and that no surrogate is a value that
-really occurs; losers of a collision draw again.
+really occurs; losers of a collision draw again, from longer surrogates where
+the format leaves few.
 
 Only built-in functions are used.
 """
@@ -53,6 +54,8 @@ MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_secr
 #: Replacements of up to so many bytes are broadcast to the texts; beyond, texts and replacements are shuffled together.
 MAX_BROADCAST_BYTES = 64 << 20
 BY_DIGITS = ("card", "phone", "national_id")
+#: From this attempt on, phone and identity numbers that found no free number of their length get longer ones.
+LONGER_NUMBERS_FROM = 4
 
 
 def kind_of(mention: Column) -> Column:
@@ -111,6 +114,9 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
         scrambled = _scrambled(d, value)
         kept = F.when(kind == "access_key", 4).when(kind == "iban", 2).when((kind == "phone") & (F.length(value) > 10), F.length(value) - 10).when(kind == "card", 1).otherwise(0)
         numbered = F.concat(F.substring(value, F.lit(1), kept), F.substring(scrambled, kept + 1, F.length(value)))
+        # Short names and secrets have few others of their length, so each further attempt adds a character.
+        added = F.substring(F.sha2(d, 256), 1, attempt)
+        digits = F.concat(F.lit(""), *[_draw(d, F.lit(i), 10).cast("string") for i in range(LONGER_NUMBERS_FROM - 1, attempt)])
         host = _pick(d, 29, ["example.com", "example.net", "example.org"])
         address = F.concat_ws(".", F.lit("10"), *[_draw(d, F.lit(i), 256).cast("string") for i in range(3)])
         # The private block has 16 million addresses; later attempts use all others too.
@@ -124,10 +130,13 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
             return F.initcap(F.concat(*[_pick(d, i, syllables) for i in range(2 + attempt)], _pick(d, 30, ends)))
 
         return (
-            F.when(kind == "email", F.concat(_scrambled(d, F.substring_index(value, "@", 1)), F.lit("@"), host))
+            F.when(kind == "email", F.concat(_scrambled(d, F.substring_index(value, "@", 1)), added, F.lit("@"), host))
             .when(kind == "ip", address if attempt == 0 else anywhere)
             .when(kind == "card", _with_check_digit(numbered))
             .when((kind == "phone") & (F.length(value) == 10), phone)
+            .when(kind.isin("phone", "national_id"), F.concat(numbered, digits))
+            .when((kind == "secret") & ~value.rlike("[A-Za-z0-9]"), F.substring(F.sha2(d, 512), F.lit(1), F.length(value) + attempt))
+            .when(kind == "secret", F.concat(numbered, added))
             .when((kind == "surname") & value.rlike(r"^\p{IsCyrillic}"), surname(CYRILLIC_SYLLABLES, SURNAME_ENDS["cyrillic"]))
             .when(kind == "surname", surname(LATIN_SYLLABLES, SURNAME_ENDS["latin"]))
             .otherwise(numbered)
@@ -171,15 +180,16 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _in_format(mention: Column, digits: Column) -> Column:
-    """``mention`` with its last digits replaced by ``digits``; a country code before them stays."""
+def _in_format(mention: Column, value: Column, surrogate: Column) -> Column:
+    """``mention`` with the digits of ``value`` replaced by those of ``surrogate``; a country code before them stays, surplus digits follow."""
+    digits = F.substring(surrogate, F.lit(1), F.length(value))
 
     def placed(c: Column, i: Column) -> Column:
         rest = F.length(F.regexp_replace(F.substring(mention, i + 1, F.length(mention)), r"\D", ""))
         at = F.length(digits) - rest + 1
         return F.when(c.rlike("[0-9]") & (at > 0), F.substring(digits, at, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.split(mention, ""), placed), "")
+    return F.concat(F.array_join(F.transform(F.split(mention, ""), placed), ""), F.substring(surrogate, F.length(value) + 1, F.length(surrogate)))
 
 
 def replacements(docs: DataFrame, key: str) -> DataFrame:
@@ -197,7 +207,7 @@ def replacements(docs: DataFrame, key: str) -> DataFrame:
     by_digits = F.col("kind").isin(*BY_DIGITS)
     return (
         found.join(surrogates, ["kind", "value"])
-        .select("doc_id", "text_key", "at", F.when(by_digits, _in_format(mention, F.col("surrogate"))).otherwise(F.col("surrogate")).alias("new"))
+        .select("doc_id", "text_key", "at", F.when(by_digits, _in_format(mention, F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("new"))
         .groupBy("doc_id", "text_key")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("replacements"))
     )
