@@ -35,22 +35,26 @@ SURNAME_ENDS = {"latin": "ford ley man ner sen son ton wood".split(), "cyrillic"
 
 _any_given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _name = r"\p{Lu}\p{L}*[\p{Ll}](?:[-’']\p{L}+)?"
+_group = "[0-9A-Fa-f]{1,4}"
 _octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What each kind of mention looks like on its own, most specific first.
 SHAPES = {
     "email": r"[\w.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}",
-    "phone": r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
+    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+    "phone": r"0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|1[ .-]\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"{_octet}(?:\.{_octet}){{3}}",
+    "ipv6": rf"(?:{_group}:){{7}}{_group}|(?=[A-Fa-f:]*\d)(?:{_group}:){{1,6}}(?::{_group}){{1,6}}",
 }
-_secret = r"""(?=[\w+/-])(?<=[=: "'])(?<=(?:password|passwd|pwd|secret|token|api_key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
+#: Digits without a separator are a phone number only after a word that says so.
+_called = r"(?=\d)(?<=[ :.])(?<=\b(?i:phone|tel|telephone|mobile|fax|call)[.:]{0,2} {0,2})\d{7,12}(?![\w@]|[.-]\d)"
+_secret = r"""(?=[\w+/-])(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|secret_key|access_key|token|api_key|api-key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
 _given = rf"(?:{_any_given})(?= {_name})"
 _surname = rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{_any_given}) )|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}"
 #: Finds every mention; what surrounds a number keeps versions, dates and longer numbers out.
-MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_secret}|\b{_given}|{_surname}"
+MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_called}|{_secret}|\b{_given}|{_surname}"
 #: Replacements of up to so many bytes are broadcast to the texts; beyond, texts and replacements are shuffled together.
 MAX_BROADCAST_BYTES = 64 << 20
 BY_DIGITS = ("card", "phone", "national_id")
@@ -65,13 +69,13 @@ def kind_of(mention: Column) -> Column:
         kinds = kinds.when(mention.rlike(f"^(?:{shape})$"), kind)
     for group, names in GIVEN_NAMES.items():
         kinds = kinds.when(mention.isin(names), group)
-    return kinds.when(mention.rlike(f"^{_name}$"), "surname").otherwise("secret")
+    return kinds.when(mention.rlike(r"^\d{7,12}$"), "phone").when(mention.rlike(f"^{_name}$"), "surname").otherwise("secret")
 
 
 def value_of(kind: Column, mention: Column) -> Column:
-    """What all mentions of one value share: the digits of a number (a phone's without +1), an address in lower case."""
-    digits = F.regexp_replace(F.regexp_replace(mention, r"^\+1(?!\d\D*$)", ""), r"\D", "")
-    return F.when(kind.isin(*BY_DIGITS), digits).when(kind == "email", F.lower(mention)).otherwise(mention)
+    """What all mentions of one value share: the digits of a number (a phone's without the leading 1 of North America), an address in lower case."""
+    digits = F.regexp_replace(F.regexp_replace(mention, r"\D", ""), r"^1(?=\d{10}$)", "")
+    return F.when(kind.isin(*BY_DIGITS), digits).when(kind.isin("email", "ipv6"), F.lower(mention)).otherwise(mention)
 
 
 def _draw(digest: Column, i: Column, n: int) -> Column:
@@ -112,7 +116,7 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
 
     def made(d: Column) -> Column:
         scrambled = _scrambled(d, value)
-        kept = F.when(kind == "access_key", 4).when(kind == "iban", 2).when((kind == "phone") & (F.length(value) > 10), F.length(value) - 10).when(kind == "card", 1).otherwise(0)
+        kept = F.when(kind == "access_key", 4).when(kind == "iban", 2).when((kind == "phone") & value.startswith("0"), 2).when((kind == "phone") & (F.length(value) > 10), F.length(value) - 10).when(kind == "card", 1).otherwise(0)
         numbered = F.concat(F.substring(value, F.lit(1), kept), F.substring(scrambled, kept + 1, F.length(value)))
         # Short names and secrets have few others of their length, so each further attempt adds a character.
         added = F.substring(F.sha2(d, 256), 1, attempt)
@@ -133,7 +137,8 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
             F.when(kind == "email", F.concat(_scrambled(d, F.substring_index(value, "@", 1)), added, F.lit("@"), host))
             .when(kind == "ip", address if attempt == 0 else anywhere)
             .when(kind == "card", _with_check_digit(numbered))
-            .when((kind == "phone") & (F.length(value) == 10), phone)
+            .when(kind == "ipv6", F.concat(F.lit("2001:db8:"), F.regexp_replace(F.substring(F.sha2(d, 256), 1, 24), "(.{4})(?=.)", "$1:")))
+            .when((kind == "phone") & (F.length(value) == 10) & ~value.startswith("0"), phone)
             .when(kind.isin("phone", "national_id"), F.concat(numbered, digits))
             .when((kind == "secret") & ~value.rlike("[A-Za-z0-9]"), F.substring(F.sha2(d, 512), F.lit(1), F.length(value) + attempt))
             .when(kind == "secret", F.concat(numbered, added))
