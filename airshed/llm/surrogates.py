@@ -1,6 +1,7 @@
 """Replace personal data and secrets by consistent surrogates.
 
-Mentions are found with one pattern. Each distinct value gets one surrogate,
+Mentions are found with one pattern; names found in a text are then replaced
+wherever else they stand in it. Each distinct value gets one surrogate,
 derived from a secret key and the value, so every mention of it in the corpus,
 however it is punctuated, is replaced alike. A surrogate has the type and
 format of its value: digits stay digits, cards keep a valid check digit, given
@@ -51,10 +52,11 @@ SHAPES = {
 #: Digits without a separator are a phone number only after a word that says so.
 _called = r"(?=\d)(?<=[ :.])(?<=\b(?i:phone|tel|telephone|mobile|fax|call)[.:]{0,2} {0,2})\d{7,12}(?![\w@]|[.-]\d)"
 _secret = r"""(?=[\w+/-])(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|secret_key|access_key|token|api_key|api-key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
-_given = rf"(?:{_any_given})(?= {_name})"
-_surname = rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{_any_given}) )|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}"
+_given = rf"(?:{_any_given})(?= (?:\p{{Lu}}\. ?){{0,2}}{_name})"
+_surname = rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{_any_given}) (?:|\p{{Lu}}\. |\p{{Lu}}\. ?\p{{Lu}}\. |\p{{Lu}}\p{{L}}{{1,14}} ))|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}"
+PERSON = rf"\b{_given}|{_surname}"
 #: Finds every mention; what surrounds a number keeps versions, dates and longer numbers out.
-MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_called}|{_secret}|\b{_given}|{_surname}"
+MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_called}|{_secret}|{PERSON}"
 #: Replacements of up to so many bytes are broadcast to the texts; beyond, texts and replacements are shuffled together.
 MAX_BROADCAST_BYTES = 64 << 20
 BY_DIGITS = ("card", "phone", "national_id")
@@ -197,12 +199,19 @@ def _in_format(mention: Column, value: Column, surrogate: Column) -> Column:
     return F.concat(F.array_join(F.transform(F.split(mention, ""), placed), ""), F.substring(surrogate, F.length(value) + 1, F.length(surrogate)))
 
 
+def later_names(text: Column) -> Column:
+    """What to add to the pattern of mentions so that it finds the names of a text's people wherever they stand in it."""
+    names = F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0))), asc=False)
+    pattern = lambda found: F.concat(F.lit(r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(found, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return let(names, lambda found: F.when(F.size(found) > 0, pattern(found)).otherwise(""))
+
+
 def replacements(docs: DataFrame, key: str) -> DataFrame:
-    """Per text with a mention: doc_id, text_key (a hash of the text) and the replacements in text order."""
+    """Per text with a mention: doc_id, text_key (a hash of the text), later_names and the replacements in text order."""
     mention = F.col("mention")
     found = stored(
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .select("doc_id", "text_key", F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))).alias("at", "mention"))
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), later_names(F.col("text")).alias("later_names"))
+        .select("doc_id", "text_key", "later_names", F.posexplode(F.regexp_extract_all("text", F.concat(F.lit(MENTION), "later_names"), F.lit(0))).alias("at", "mention"))
         .distinct()
         .withColumn("kind", kind_of(mention))
         .withColumn("value", value_of(F.col("kind"), mention)),
@@ -212,8 +221,8 @@ def replacements(docs: DataFrame, key: str) -> DataFrame:
     by_digits = F.col("kind").isin(*BY_DIGITS)
     return (
         found.join(surrogates, ["kind", "value"])
-        .select("doc_id", "text_key", "at", F.when(by_digits, _in_format(mention, F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("new"))
-        .groupBy("doc_id", "text_key")
+        .select("doc_id", "text_key", "later_names", "at", F.when(by_digits, _in_format(mention, F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("new"))
+        .groupBy("doc_id", "text_key", "later_names")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("replacements"))
     )
 
@@ -225,10 +234,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     text without a mention is returned untouched.
     """
     changes = stored(replacements(docs, key), "replacements").withColumnsRenamed({"doc_id": "changed_id", "text_key": "changed_key"})
-    size = changes.agg(F.sum(F.octet_length(F.array_join("replacements", "")) + 16 * F.size("replacements") + 64)).first()[0] or 0
+    size = changes.agg(F.sum(F.octet_length("later_names") + F.octet_length(F.array_join("replacements", "")) + 16 * F.size("replacements") + 64)).first()[0] or 0
     whole = docs.select(F.struct(*docs.columns).alias("document"))
     same = whole["document"]["doc_id"].eqNullSafe(changes["changed_id"]) & (F.xxhash64(whole["document"]["text"]) == changes["changed_key"])
-    gaps = F.split(F.col("document")["text"], MENTION, -1)
+    gaps = F.split(F.col("document")["text"], F.concat(F.lit(MENTION), "later_names"), -1)
     rebuilt = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("replacements"), i), F.lit("")))), "")
     text = F.when(F.col("replacements").isNull(), F.col("document")["text"]).otherwise(rebuilt)
     joined = whole.join(F.broadcast(changes) if size <= MAX_BROADCAST_BYTES else changes, same, "left")
