@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import decontamination, host_quality, main_text, near_duplicates, packing, surrogates, text_classifiers, token_counts, warc
+from airshed.llm import vector_clusters as clusters
 from airshed.llm.common import read_table
 from airshed.session import new_scratch_path
 
@@ -88,3 +89,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and the number of documents it is linked to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after three rounds of k-means with 16 centroids."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
