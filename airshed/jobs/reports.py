@@ -169,7 +169,7 @@ ENRICHED_READINGS_SQL = BASE_SQL + "SELECT station_code, province_id, date, valu
 
 STATION_SUMMARY_SQL = BASE_SQL + f""",
 stats AS (
-  SELECT station_code, CAST(floor(avg(value)) AS BIGINT) AS avg, round(max(value)) AS max, round(min(value)) AS min
+  SELECT station_code, CAST(floor(round(avg(value), 9)) AS BIGINT) AS avg, round(max(value)) AS max, round(min(value)) AS min
   FROM readings GROUP BY station_code
 )
 SELECT s.station_code, s.avg, a.level AS avg_level, s.max, x.level AS max_level, s.min, n.level AS min_level

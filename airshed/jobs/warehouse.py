@@ -442,7 +442,7 @@ _MODEL_SOURCES = {
 
 PUBLISH_REPORTING_MODEL_SQL = BASE_SQL + """,
 stats AS (
-  SELECT station_code, CAST(floor(avg(value)) AS BIGINT) AS a, CAST(round(max(value)) AS BIGINT) AS x, CAST(round(min(value)) AS BIGINT) AS n
+  SELECT station_code, CAST(floor(round(avg(value), 9)) AS BIGINT) AS a, CAST(round(max(value)) AS BIGINT) AS x, CAST(round(min(value)) AS BIGINT) AS n
   FROM readings GROUP BY 1
 ),
 summary AS (

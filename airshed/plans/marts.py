@@ -13,6 +13,9 @@ from airshed.functions.calendar import common_era_year, month_abbreviation, year
 from airshed.functions.parsing import truncate_to_long
 from airshed.operators.bands import BandTable, band_join
 
+#: A mean is rounded to this before its floor is taken, since its last digits depend on the order of the rows.
+MEAN_DECIMALS = 9
+
 
 def station_places(stations: DataFrame, provinces: DataFrame) -> DataFrame:
     """station_code -> province_id, region_id for stations with a code.
@@ -60,7 +63,7 @@ def station_summary(readings: DataFrame, levels: DataFrame) -> DataFrame:
     the broadcast band table on the per-station rows.
     """
     stats = readings.groupBy("station_code").agg(
-        F.floor(F.avg("value")).alias("avg"),
+        F.floor(F.round(F.avg("value"), MEAN_DECIMALS)).alias("avg"),
         F.round(F.max("value"), 0).alias("max"),
         F.round(F.min("value"), 0).alias("min"),
     )

@@ -20,7 +20,11 @@ S = T.StringType()
 # The fields of a snapshot document that the warehouse uses; the parser skips
 # all others. Every field is read as text, a nested one as its JSON text, so
 # no value of any type makes an object unreadable.
-SNAPSHOT_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, S) for name in ("stationID", "areaEN", "lat", "long", "AQILast")]))
+SNAPSHOT_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, S) for name in ("stationID", "areaEN", "lat", "long", "AQILast", "_end")]))
+# The part of AQILast that gives the reading.
+LAST_SCHEMA = "date string, PM25 struct<aqi: string>"
+# An object that is put after each body; it arrives as the second one only if the body is one whole object.
+END_OF_BODY = "end of body"
 
 ACCEPTED = "accepted"
 NO_RESPONSE = "no_response"
@@ -39,11 +43,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     body, status = F.col("body"), F.col("http_status")
     # Only answers with status 200 are parsed at all.
-    # Inside brackets, text before or after the object breaks the array and a second object lengthens it.
-    docs = F.when(status == 200, F.from_json(F.concat(F.lit("["), body, F.lit("]")), SNAPSHOT_SCHEMA, {"allowSingleQuotes": "false"}))
+    whole = F.concat(F.lit("["), body, F.lit(f',{{"_end":"{END_OF_BODY}"}}]'))
+    docs = F.when(status == 200, F.from_json(whole, SNAPSHOT_SCHEMA, {"allowSingleQuotes": "false"}))
     # One parse per answer, however many filters later test the parsed fields.
     parsed = evaluate_once(payloads, {"_docs": docs}).withColumn("_doc", F.get("_docs", F.lit(0)))
-    is_object = F.coalesce((F.size("_docs") == 1) & F.col("_doc").isNotNull(), F.lit(False))
+    parsed = evaluate_once(parsed, {"_last": F.from_json("_doc.AQILast", LAST_SCHEMA)})
+    is_object = F.coalesce((F.size("_docs") == 2) & F.col("_doc").isNotNull() & (F.get("_docs", F.lit(1))["_end"] == END_OF_BODY), F.lit(False))
     outcome = (
         F.when(body.isNull(), F.lit(NO_RESPONSE))
         .when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
@@ -55,8 +60,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         *[F.col(c) for c in payloads.columns],
         outcome.alias("outcome"),
         F.when(accepted, F.col("_doc.stationID")).alias("station_code"),
-        F.when(accepted, parse_reading_date(F.get_json_object("_doc.AQILast", "$.date"))).alias("date"),
-        F.when(accepted, parse_reading_number(F.get_json_object("_doc.AQILast", "$.PM25.aqi"))).alias("value"),
+        F.when(accepted, parse_reading_date("_last.date")).alias("date"),
+        F.when(accepted, parse_reading_number("_last.PM25.aqi")).alias("value"),
         F.when(accepted, F.col("_doc.areaEN")).alias("area"),
         F.when(accepted, F.col("_doc.lat")).alias("lat_text"),
         F.when(accepted, F.col("_doc.long")).alias("long_text"),

@@ -6,6 +6,7 @@ All stations, readings, areas and answers below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 import pytest
@@ -159,6 +160,12 @@ def test_mistyped_year_has_no_date(spark):
         ("5", "not_json", None),
         ("", "not_json", None),
         ("<html>", "not_json", None),
+        ('{"stationID":"1t"}] junk', "not_json", None),
+        ('{"stationID":"1t"}]', "not_json", None),
+        ('{"stationID":"1t"}], [1', "not_json", None),
+        ('{"stationID":"1t","_end":"end of body"}', "accepted", None),
+        ('{"_end":"end of body"},{"_end":"end of body"}', "not_json", None),
+        ('{"stationID":"1t","AQILast":{"date":20240102,"PM25":{"aqi":7.50}}}', "accepted", 7.5),
         (None, "no_response", None),
     ],
 )
@@ -167,6 +174,14 @@ def test_accepts_exactly_the_json_objects(spark, body, outcome, value):
     assert [(r["outcome"], r["value"]) for r in parse_payloads(landed).collect()] == [(outcome, value)]
 
 
+def test_mean_does_not_depend_on_the_order_of_rows(spark):
+    levels = table(spark, "level long, min long, max long, description string", (1, 0, 20, "good"), (2, 21, 90, "poor"))
+    for values in sorted(set(itertools.permutations([22.2, 20.4, 20.4]))):
+        readings = spark.createDataFrame([("1t", v) for v in values], "station_code string, value double").coalesce(1)
+        found = marts.station_summary(readings, levels).first()
+        assert (found["avg"], found["avg_level"]) == (21, 2)
+
+
 def test_upsert_again_changes_nothing(spark):
     source = table(spark, "id long, name string", (1, "new"), (None, "blank"), (None, "blank"), (None, None))
     once = upsert_by_key(table(spark, "id long, name string", (1, "old"), (2, "stays"), (None, "blank"), (None, "other")), source, ["id"])
