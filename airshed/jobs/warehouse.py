@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 
 from airshed.jobs.base_sql import BASE_SQL, integer_sql
 from airshed.jobs.inputs import Inputs
+from airshed.jobs.views import VIEW_NAMES, publish_warehouse_views
 from airshed.operators.keys import require_unique_keys
 from airshed.plans import areas, marts, readings, sheets, stations
 from airshed.session import new_scratch_path, scratch_root
 from airshed.sources.payloads import ACCEPTED, accepted_readings, rejected_payloads
 from airshed.storage.warehouse import Warehouse
 
-VIEW_NAMES = ("enriched_readings", "station_summary", "reading_calendar", "burned_areas_dated")
-
 # Columns of the parsed landing table: everything but the raw body.
 PARSED_COLUMNS = [
     "fetch_id",
@@ -84,9 +83,8 @@ def refresh_warehouse(
     for name, (df, key) in dims.items():
         require_unique_keys(df, [key], f"{name} source")
 
-    def step(name: str, action: Callable[[], object], table: str | None = None) -> None:
-        table = table or name
-        if not wh.done_in_run(table, run_id):
+    def step(name: str, action: Callable[[], object]) -> None:
+        if not wh.done_in_run(name, run_id):
             action()
         if stop_after == name:
             raise RefreshInterrupted(f"stopped after step {name}")
@@ -127,7 +125,7 @@ def refresh_warehouse(
     typed = cache(lambda: typed_once(accepted_readings(parsed), i.history))
     step("reading_rejects", lambda: wh.replace("reading_rejects", readings.null_key_rows(typed()), run_id))
     step("readings", lambda: merge_readings(wh, typed(), i.stored_readings, run_id))
-    step("views", lambda: publish_warehouse_views(wh, run_id), table="burned_areas_dated")
+    publish_warehouse_views(wh)
     return wh
 
 
@@ -140,44 +138,36 @@ def typed_once(live: DataFrame, history: DataFrame) -> DataFrame:
 def merge_readings(wh: Warehouse, typed: DataFrame, stored: DataFrame, run_id: str) -> None:
     """Merge typed rows into the readings table; ``stored`` is the target of the first run.
 
-    Later runs look for the keys whose value changes and rewrite only their years.
+    Later runs write what changes to ``reading_changes`` and then replace the
+    days concerned. Their new rows are committed first, so a run that stopped
+    while replacing days is finished by the next one.
     """
     live, history = (typed.where(F.col("source") == source) for source in (readings.LIVE, readings.HISTORY))
-    if not wh.exists("readings"):
-        wh.replace("readings", readings.refresh(live, history, stored), run_id, partition_by=["date"], sort_by=["station_code"])
+    table = wh.current("readings")
+    if table is None or not table.partition_by:
+        merged = readings.refresh(live, history, wh.read_or("readings", stored))
+        wh.replace("readings", merged, run_id, partition_by=["date"], sort_by=["station_code"])
         return
-    current = wh.read("readings")
-    changes = readings.changed_rows(readings.full_reload(live, history), current).checkpoint()
-    # One number per calendar year of the record.
-    years = [row.year for row in changes.select(F.year("date").alias("year")).distinct().collect()]
-    untouched = current.where(F.year("date").isin(*years)).join(changes, readings.KEY, "left_anti")
-    wh.replace_years("readings", untouched.unionByName(changes), years, "date", run_id, sort_by=["station_code"])
-
+    days = wh.current("changed_days")
+    if days and days.run_id != table.run_id:
+        replace_changed_days(wh)
+    if not wh.done_in_run("readings", run_id):
+        wh.replace("reading_changes", readings.refresh_changes(live, history, wh.read("readings")), run_id)
+        wh.replace("changed_days", readings.apply_changes(wh.read("reading_changes"), wh.read("readings")), run_id)
+        replace_changed_days(wh)
 
-def warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
-    """The four reporting views as DataFrames over the current snapshots."""
-    r, levels = wh.read("readings"), wh.read("levels")
-    return {
-        "enriched_readings": marts.enriched_readings(r, wh.read("stations"), wh.read("provinces"), levels),
-        "station_summary": marts.station_summary(r, levels),
-        "reading_calendar": marts.reading_calendar(r),
-        "burned_areas_dated": marts.burned_areas_dated(wh.read("burned_areas")),
-    }
 
+def replace_changed_days(wh: Warehouse) -> None:
+    """Put the committed rows of the changed days in place of the old ones."""
+    wh.overwrite_partitions("readings", wh.read("changed_days"), wh.current("changed_days").run_id, sort_by=["station_code"])
 
-def publish_warehouse_views(wh: Warehouse, run_id: str) -> list[str]:
-    """Create the four reporting views in the catalog, for every session that uses it.
 
-    Each view's rows are written as a snapshot of the warehouse, so reports
-    read plain Parquet instead of joining anew. Publishing again after a
-    refresh points the views at the new snapshots.
-    """
-    names = []
-    for name, df in warehouse_views(wh).items():
-        wh.replace(name, df, run_id)
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {wh.select_sql(name)}")
-        names.append(name)
-    return names
+def readings_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh changes in the stored readings, written as a table of its own for copies that follow along."""
+    i = Inputs(spark, data_dir)
+    wh, run = _fresh(spark, "change-feed")
+    wh.replace("reading_changes", readings.refresh_changes(i.live, i.history, i.stored_readings), run)
+    return wh.read("reading_changes")
 
 
 # Tables of the reporting model with their documented keys.
@@ -366,7 +356,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a warehouse, publish its views, and list each view with its row count."""
     wh = refresh_warehouse(spark, data_dir, new_scratch_path(spark, "warehouse"), uuid.uuid4().hex[:8])
     counts = None
-    for name in warehouse_views(wh):
+    for name in VIEW_NAMES:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
@@ -396,6 +386,12 @@ UPSERT_STATIONS_SQL = BASE_SQL + "SELECT station_code, station_name, station_add
 
 REFRESH_READINGS_SQL = BASE_SQL + "SELECT date, station_code, value FROM readings"
 
+READINGS_CHANGE_FEED_SQL = BASE_SQL + """,
+old AS (SELECT date, station_code, max(value) AS value FROM stored_readings GROUP BY 1, 2)
+SELECT date, station_code, CASE WHEN o.date IS NULL THEN 'insert' ELSE 'update' END AS change, o.value AS old_value, r.value AS new_value
+FROM readings r LEFT JOIN old o USING (date, station_code)
+WHERE o.date IS NULL OR o.value IS DISTINCT FROM r.value"""
+
 FULL_RELOAD_READINGS_SQL = BASE_SQL + """,
 reload_sources AS (
   SELECT date, station_code, value, 0 AS r FROM live UNION ALL SELECT date, station_code, value, 1 FROM typed_history

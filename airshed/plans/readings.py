@@ -43,29 +43,25 @@ def null_key_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNull() | F.col("station_code").isNull())
 
 
+def _by_key(sources: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """One row per key: its first and last source (``_best``, ``_worst``), each source's value (``_v0`` ...) and the first one's (``value``)."""
+    parts = [df.select(*KEY, F.col("value").cast("double").alias("value"), F.lit(rank).alias("_rank")) for rank, (_, df) in enumerate(sources)]
+    keyed = reduce(DataFrame.unionByName, parts).where(F.col("date").isNotNull() & F.col("station_code").isNotNull())
+    per_source = [F.max(F.when(F.col("_rank") == i, F.col("value"))).alias(f"_v{i}") for i in range(len(sources))]
+    agg = keyed.groupBy(*KEY).agg(F.min("_rank").alias("_best"), F.max("_rank").alias("_worst"), *per_source)
+    value = F.lit(None).cast("double")
+    for i in reversed(range(len(sources))):
+        value = F.when(F.col("_best") == i, F.col(f"_v{i}")).otherwise(value)
+    return agg.withColumn("value", value)
+
+
 def merge_sources(sources: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """One row per (date, station_code) across prioritised sources.
 
     ``sources`` is a sequence of (name, frame) in priority order, highest
     first; each frame has date, station_code and value.
     """
-    tagged = None
-    for rank, (_, df) in enumerate(sources):
-        part = df.select(
-            "date",
-            "station_code",
-            F.col("value").cast("double").alias("value"),
-            F.lit(rank).alias("_rank"),
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    keyed = tagged.where(F.col("date").isNotNull() & F.col("station_code").isNotNull())
-    best = F.min("_rank").alias("_best")
-    per_source = [F.max(F.when(F.col("_rank") == i, F.col("value"))).alias(f"_v{i}") for i in range(len(sources))]
-    agg = keyed.groupBy(*KEY).agg(best, *per_source)
-    value = F.lit(None).cast("double")
-    for i in reversed(range(len(sources))):
-        value = F.when(F.col("_best") == i, F.col(f"_v{i}")).otherwise(value)
-    return agg.select("date", "station_code", value.alias("value"))
+    return _by_key(sources).select("date", "station_code", "value")
 
 
 def refresh(live: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame:
@@ -73,11 +69,24 @@ def refresh(live: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame
     return merge_sources([(LIVE, live), (HISTORY, history), (STORED, stored)])
 
 
-def changed_rows(updates: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows of ``updates`` whose key ``current`` lacks or holds with another value; both have one row per key."""
-    held = current.select(*KEY, F.struct("value").alias("_held"))
-    # A missing key differs from a key with a NULL value.
-    return updates.join(held, KEY, "left").where(~F.col("_held").eqNullSafe(F.struct("value"))).select(*KEY, "value")
+def refresh_changes(live: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``refresh`` changes in ``stored``: one row per key that is new ('insert') or gets another value ('update').
+
+    NULL equals NULL and differs from every number. A refresh keeps every stored
+    key, so nothing is deleted. One aggregation, like the refresh itself.
+    """
+    merged = _by_key([(LIVE, live), (HISTORY, history), (STORED, stored)])
+    held = F.col("_worst") == 2
+    changed = merged.where(~held | ((F.col("_best") < 2) & ~F.col("value").eqNullSafe(F.col("_v2"))))
+    change = F.when(held, F.lit("update")).otherwise(F.lit("insert"))
+    return changed.select(*KEY, change.alias("change"), F.col("_v2").alias("old_value"), F.col("value").alias("new_value"))
+
+
+def apply_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """All rows of the days that ``changes`` touches, as they are after the changes."""
+    days = changes.select("date").distinct()  # at most the days of the record
+    untouched = stored.join(days, "date", "left_semi").join(changes, KEY, "left_anti")
+    return untouched.select(*KEY, "value").unionByName(changes.select(*KEY, F.col("new_value").alias("value")))
 
 
 def full_reload(live: DataFrame, history: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ upsert), so a job that stops anywhere can simply be run
 again. The commit record also carries the job's run id, which lets a
 restarted run skip steps that already committed.
 
-A large table of dated rows can be rewritten by the year: ``replace_years``
-writes only the years whose rows change, and the commit record says which
-snapshot holds each rewritten year.
+Of a large partitioned table, ``overwrite_partitions`` replaces only the
+partitions that change, in place, by Spark's dynamic partition overwrite. Each
+partition switches when the write ends, one after the other, so a reader may for
+a moment see new and old partitions side by side, or miss one.
 
 Assumes a single writer per table at a time, as a scheduled daily job is.
 """
@@ -27,7 +28,6 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +47,6 @@ LOG_SCHEMA = T.StructType(
         T.StructField("partition_by", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.StringType()),
         T.StructField("schema_json", T.StringType()),
-        T.StructField("year_column", T.StringType()),
-        T.StructField("rewritten", T.ArrayType(T.StructType([T.StructField("snapshot", T.StringType()), T.StructField("years", T.ArrayType(T.IntegerType()))]))),
     ]
 )
 
@@ -61,9 +59,6 @@ class Commit:
     run_id: str
     partition_by: tuple[str, ...]
     schema_json: str
-    # Years held by newer snapshots than ``snapshot``, by the year of ``year_column``.
-    year_column: str | None = None
-    rewritten: tuple[tuple[str, tuple[int, ...]], ...] = ()
 
 
 class Warehouse:
@@ -82,7 +77,7 @@ class Warehouse:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_log")
             )
-            latest = log.groupBy("table").agg(F.max(F.struct("seq", "snapshot", "run_id", "partition_by", "schema_json", "year_column", "rewritten")).alias("c"))
+            latest = log.groupBy("table").agg(F.max(F.struct("seq", "snapshot", "run_id", "partition_by", "schema_json")).alias("c"))
             rows = latest.collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -96,8 +91,6 @@ class Warehouse:
                 r["c"]["run_id"],
                 tuple(r["c"]["partition_by"] or ()),
                 r["c"]["schema_json"],
-                r["c"]["year_column"],
-                tuple((part["snapshot"], tuple(part["years"])) for part in r["c"]["rewritten"] or ()),
             )
             for r in rows
         }
@@ -115,34 +108,19 @@ class Warehouse:
         commit = self._current.get(table)
         if commit is None:
             raise KeyError(f"table {table!r} has no committed snapshot under {self.root}")
-        base = self._scan(commit, commit.snapshot)
-        if not commit.rewritten:
-            return base
-        year = F.year(commit.year_column)
-        newer = [year_number for _, years in commit.rewritten for year_number in years]
-        parts = [self._scan(commit, snapshot).where(year.isin(*years)) for snapshot, years in commit.rewritten]
-        return reduce(DataFrame.unionByName, parts, base.where(~year.isin(*newer)))
-
-    def _scan(self, commit: Commit, snapshot: str) -> DataFrame:
         # The stored schema keeps partition column types and the column order.
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{commit.table}/{snapshot}").select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(self._folder(commit)).select(*schema.fieldNames())
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.root}/{commit.table}/{commit.snapshot}"
 
     def select_sql(self, table: str) -> str:
         """SQL for the rows of ``read(table)``, for views that outlive the session."""
         commit = self._current[table]
         fields = T.StructType.fromJson(json.loads(commit.schema_json)).fields
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-
-        def scan(snapshot: str) -> str:
-            return f"SELECT {columns} FROM parquet.`{self.root}/{table}/{snapshot}`"
-
-        if not commit.rewritten:
-            return scan(commit.snapshot)
-        year = f"year(`{commit.year_column}`)"
-        parts = [f"{scan(snapshot)} WHERE {year} IN ({', '.join(map(str, years))})" for snapshot, years in commit.rewritten]
-        newer = ", ".join(str(y) for _, years in commit.rewritten for y in years)
-        return " UNION ALL ".join([f"{scan(commit.snapshot)} WHERE {year} NOT IN ({newer})", *parts])
+        return f"SELECT {columns} FROM parquet.`{self._folder(commit)}`"
 
     # -- writes -----------------------------------------------------------
     def replace(
@@ -160,40 +138,26 @@ class Warehouse:
         Parquet statistics tight for filters on those columns.
         """
         seq = self._next_seq(table)
-        snapshot = self._write(table, seq, df, partition_by, sort_by)
-        return self._commit(Commit(table, seq, snapshot, run_id, tuple(partition_by), df.schema.json()))
+        commit = Commit(table, seq, f"v{seq:06d}-{uuid.uuid4().hex[:12]}", run_id, tuple(partition_by), df.schema.json())
+        _arranged(df, partition_by, sort_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(self._folder(commit))
+        return self._commit(commit)
 
-    def replace_years(self, table: str, df: DataFrame, years: Sequence[int], year_column: str, run_id: str, sort_by: Sequence[str] = ()) -> Commit:
-        """Replace the rows of ``years`` by ``df``, which holds rows of those years only.
+    def overwrite_partitions(self, table: str, df: DataFrame, run_id: str, sort_by: Sequence[str] = ()) -> Commit:
+        """Replace the partitions that ``df`` has rows of, in place; all others stay as they are.
 
-        ``year_column`` is a date column without NULLs, best one that the table
-        is partitioned by, as readers then skip the folders of replaced years.
-        Without any year, only the run is recorded.
+        ``df`` must not read the table itself. A write that stops part-way can
+        leave some partitions replaced or missing, so ``df`` should come from a
+        committed table and the write be repeated.
         """
-        current, seq = self._current[table], self._next_seq(table)
-        kept = [(snapshot, tuple(y for y in held if y not in years)) for snapshot, held in current.rewritten]
-        rewritten = [part for part in kept if part[1]]
-        if years:
-            snapshot = self._write(table, seq, df.select(*self._scan(current, current.snapshot).columns), current.partition_by, sort_by)
-            rewritten.append((snapshot, tuple(sorted(years))))
-        return self._commit(dataclasses.replace(current, seq=seq, run_id=run_id, year_column=year_column, rewritten=tuple(rewritten)))
+        current = self._current[table]
+        rows = _arranged(df.select(*T.StructType.fromJson(json.loads(current.schema_json)).fieldNames()), current.partition_by, sort_by)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*current.partition_by).parquet(self._folder(current))
+        return self._commit(dataclasses.replace(current, seq=self._next_seq(table), run_id=run_id))
 
     def _next_seq(self, table: str) -> int:
         current = self._current.get(table)
         return current.seq + 1 if current else 1
 
-    def _write(self, table: str, seq: int, df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> str:
-        """Write ``df`` to a new snapshot folder and return its name."""
-        snapshot = f"v{seq:06d}-{uuid.uuid4().hex[:12]}"
-        rows = df
-        if partition_by:
-            # One writer task per partition value keeps one file per partition.
-            rows = cluster_by(df, *partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.root}/{table}/{snapshot}")
-        return snapshot
-
     def _commit(self, commit: Commit) -> Commit:
         record = dataclasses.asdict(commit) | {"committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
         row = self.spark.createDataFrame([tuple(record[name] for name in LOG_SCHEMA.fieldNames())], LOG_SCHEMA)
@@ -235,3 +199,9 @@ class Warehouse:
     def done_in_run(self, table: str, run_id: str) -> bool:
         commit = self._current.get(table)
         return commit is not None and commit.run_id == run_id
+
+
+def _arranged(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """One writer task per partition value, which keeps one file per partition, sorted by ``sort_by``."""
+    rows = cluster_by(df, *partition_by) if partition_by else df
+    return rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows

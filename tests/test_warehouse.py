@@ -11,8 +11,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.jobs.warehouse import RefreshInterrupted, refresh_warehouse, warehouse_views
+from airshed.jobs.warehouse import RefreshInterrupted, refresh_warehouse
 from airshed.operators.keys import DuplicateKeyError
+from airshed.plans import marts
 from airshed.storage.warehouse import Warehouse
 from rawdata import answer, body, write_folder
 
@@ -30,6 +31,29 @@ def table_rows(wh: Warehouse, name: str) -> list:
     return sorted(map(tuple, wh.read(name).collect()), key=str)
 
 
+def expected_views(wh: Warehouse) -> dict:
+    """The rows that the published views have to show."""
+    r, levels = wh.read("readings"), wh.read("levels")
+    return {
+        "enriched_readings": marts.enriched_readings(r, wh.read("stations"), wh.read("provinces"), levels),
+        "station_summary": marts.station_summary(r, levels),
+        "reading_calendar": marts.reading_calendar(r),
+        "burned_areas_dated": marts.burned_areas_dated(wh.read("burned_areas")),
+    }
+
+
+def awkward_day(folder):
+    """Overlapping and open bands, values on their borders, a mean just below a whole number, and years of both eras."""
+    values = ["22.2", "20.4", "20.4", "-0.5", "N/A", "25.9", "1e3", "26"]
+    return write_folder(
+        folder,
+        history=[(f"{n + 1:02}-05-2024", "01t" if n < 3 else f"0{n}t", v) for n, v in enumerate(values)],
+        answers=[answer(9, "05t", T0, body("05t", ADDR_BKK, "01-01-2020", "30"))],
+        burned_areas=[("2562", "1", "3.25"), ("2019", "9", "x"), ("", "1", "1"), ("2500", None, "2")],
+        levels=[("1", "0", "20", "a"), ("2", "21", "25", "b"), ("3", "20", "26", "c"), ("4", "26", "", "d"), ("5", "50", "40", "e")],
+    )
+
+
 def day1(folder):
     return write_folder(
         folder,
@@ -62,7 +86,7 @@ def test_two_day_refresh(spark, scratch):
 
     wh = refresh_warehouse(spark, d2, root, "day2")
     assert readings_of(wh) == {dt.date(2024, 3, 1): 10.0, dt.date(2024, 3, 2): 40.0, dt.date(2024, 3, 3): 28.0}
-    levels = {(r.station_code, r.date): r.level for r in warehouse_views(wh)["enriched_readings"].collect()}
+    levels = {(r.station_code, r.date): r.level for r in expected_views(wh)["enriched_readings"].collect()}
     assert levels[("01t", dt.date(2024, 3, 3))] == 1
     stations = {r.station_code: r.province_id for r in wh.read("stations").collect()}
     assert stations["02t"] == 3
@@ -72,36 +96,45 @@ def test_two_day_refresh(spark, scratch):
     assert {t: table_rows(wh, t) for t in before} == before
 
 
-def test_only_years_with_changes_are_rewritten(spark, scratch):
+def test_only_days_with_changes_are_rewritten(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "warehouse")
 
-    def run(name: str, *history: tuple, answers: tuple = ()) -> tuple[set, set]:
-        data = write_folder(os.path.join(scratch, name), history=list(history), answers=list(answers))
+    def run(name: str, *history: tuple) -> tuple[dict, dict, set]:
+        """Readings, the file of each day, and the changes of one daily run."""
+        data = write_folder(os.path.join(scratch, name), history=list(history))
         wh = refresh_warehouse(spark, data, root, name)
-        files = {f for f in wh.read("readings").inputFiles()}
-        return {(r.date.isoformat(), r.station_code, r.value) for r in wh.read("readings").collect()}, files
+        table = wh.read("readings")
+        changes = wh.read("reading_changes").collect() if wh.exists("reading_changes") else []
+        files = {f.split("date=")[1][:10]: f for f in table.inputFiles()}
+        return {(r.date.isoformat(), r.station_code): r.value for r in table.collect()}, files, {(r.date.isoformat(), r.station_code, r.change, r.old_value, r.new_value) for r in changes}
+
+    start = [("01-01-2022", "01t", "1"), ("31-12-2024", "01t", "3"), ("31-12-2024", "02t", "N/A"), ("01-01-2025", "01t", "6")]
+    first, first_files, _ = run("first", *start)
+    assert run("same", *start) == (first, first_files, set())
 
-    start = [("01-01-2022", "01t", "1"), ("01-01-2023", "01t", "2"), ("31-12-2024", "01t", "3"), ("30-12-2024", "02t", "N/A")]
-    first, first_files = run("first", *start)
-    same, same_files = run("same", *start)
-    assert same == first and same_files == first_files
+    second, second_files, changes = run("second", ("31-12-2024", "01t", "4"), ("05-01-2025", "03t", "5"))
+    assert changes == {("2024-12-31", "01t", "update", 3.0, 4.0), ("2025-01-05", "03t", "insert", None, 5.0)}
+    assert second == first | {("2024-12-31", "01t"): 4.0, ("2025-01-05", "03t"): 5.0}
+    assert {day for day, file in second_files.items() if first_files.get(day) != file} == {"2024-12-31", "2025-01-05"}
 
-    second, second_files = run("second", ("31-12-2024", "01t", "4"), ("30-12-2024", "02t", "7"), ("05-01-2025", "03t", "5"))
-    assert second == {("2022-01-01", "01t", 1.0), ("2023-01-01", "01t", 2.0), ("2024-12-31", "01t", 4.0), ("2024-12-30", "02t", 7.0), ("2025-01-05", "03t", 5.0)}
-    new = {f for f in second_files if f not in first_files}
-    assert {f.split("date=")[1][:4] for f in new} == {"2024", "2025"}
+    # The run stops while days are being replaced: its day is gone. The next run, whatever its name, finishes it.
+    def stop(self, table, df, run_id, sort_by=()):
+        day = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/readings/{self.current(table).snapshot}/date=2024-12-31")
+        day.getFileSystem(spark._jsc.hadoopConfiguration()).delete(day, True)
+        raise RefreshInterrupted("stopped while replacing days")
 
-    third, _ = run("third", ("05-01-2025", "03t", "N/A"), ("01-01-2022", "01t", "9"))
-    assert third == (second - {("2022-01-01", "01t", 1.0), ("2025-01-05", "03t", 5.0)}) | {("2022-01-01", "01t", 9.0), ("2025-01-05", "03t", None)}
-    assert {tuple(r) for r in Warehouse(spark, root).read("readings").selectExpr("string(date)", "station_code", "value").collect()} == third
+    with monkeypatch.context() as patched, pytest.raises(RefreshInterrupted):
+        patched.setattr(Warehouse, "overwrite_partitions", stop)
+        run("third", ("31-12-2024", "01t", "N/A"))
+    assert run("fourth", ("31-12-2024", "01t", "N/A"))[0] == second | {("2024-12-31", "01t"): None}
 
 
 def test_views_serve_other_sessions_and_follow_the_refresh(spark, scratch):
     root = os.path.join(scratch, "warehouse")
-    for name, folder in (("day1", day1), ("day2", day2)):
+    for name, folder in (("day1", day1), ("day2", day2), ("awkward", awkward_day)):
         wh = refresh_warehouse(spark, folder(os.path.join(scratch, name)), root, name)
         other = spark.newSession()
-        for view, df in warehouse_views(wh).items():
+        for view, df in expected_views(wh).items():
             published = other.table(view)
             assert published.dtypes == df.dtypes
             assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
