@@ -124,7 +124,8 @@ factory_types AS (
   SELECT factory_type_id, {_agreed('factory_type_name')} FROM factory_type_rows WHERE factory_type_id IS NOT NULL GROUP BY factory_type_id
 )"""
 
-_REPLACED = (
+# The province name of an address piece ``raw_province``.
+PROVINCE_TEXT_SQL = (
     "replace(replace(replace(replace(raw_province, ' Province', ''), 'Chang Wat ', ''), "
     "'Samut Prakan' || chr(160), 'Samut Prakan'), 'Chon Buri', 'Chon buri')"
 )
@@ -146,7 +147,7 @@ split_addresses AS (
   FROM latest_answers
 ),
 split_clean AS (
-  SELECT *, {_REPLACED} AS province_text FROM split_addresses
+  SELECT *, {PROVINCE_TEXT_SQL} AS province_text FROM split_addresses
 ),
 province_names AS (
   SELECT province_name, min(province_id) AS province_id FROM province_rows

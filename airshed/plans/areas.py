@@ -7,7 +7,7 @@ then joined, so no measure is multiplied by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import common_era_year, year_start_date
@@ -76,6 +76,12 @@ def province_rank_by_burned(burned: DataFrame) -> DataFrame:
     return per.select("ce_year", "province_id", "total_burned_area", F.dense_rank().over(w).alias("rank"))
 
 
+def burned_by_province_year(burned: DataFrame) -> DataFrame:
+    """Total burned area per province and Common Era year."""
+    dated = burned_areas_dated(burned).where(F.col("province_id").isNotNull() & F.col("year").isNotNull())
+    return dated.groupBy("province_id", F.year("date").alias("year")).agg(_exact_sum("burned_area").alias("burned_area"))
+
+
 def pm_fire_factory(placed: DataFrame, burned: DataFrame, factories: DataFrame) -> DataFrame:
     """Readings, fires and factories per province and year, each pre-aggregated."""
     reading_side = (
@@ -83,12 +89,7 @@ def pm_fire_factory(placed: DataFrame, burned: DataFrame, factories: DataFrame)
         .groupBy("province_id", F.year("date").alias("year"))
         .agg(F.avg("value").alias("avg_value"), F.count("value").alias("reading_count"))
     )
-    fire_side = (
-        burned_areas_dated(burned)
-        .where(F.col("province_id").isNotNull() & F.col("year").isNotNull())
-        .groupBy("province_id", F.year("date").alias("year"))
-        .agg(_exact_sum("burned_area").alias("burned_area"))
-    )
+    fire_side = burned_by_province_year(burned)
     factory_side = (
         factories.where(F.col("province_id").isNotNull())
         .groupBy("province_id")
@@ -106,17 +107,16 @@ def pm_fire_factory(placed: DataFrame, burned: DataFrame, factories: DataFrame)
     )
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation, NULL where a side never varies."""
+    varies = (F.max(x) > F.min(x)) & (F.max(y) > F.min(y))
+    return F.when(varies, F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def pm_burned_correlation(side_by_side: DataFrame, provinces: DataFrame) -> DataFrame:
     """Pearson correlation per region of province-year mean reading and fire area."""
     pairs = side_by_side.where(F.col("avg_value").isNotNull() & F.col("burned_area").isNotNull())
     prov = provinces.where(F.col("province_id").isNotNull()).select("province_id", "region_id")
     placed = pairs.join(prov, "province_id", "inner").where(F.col("region_id").isNotNull())
     x, y = F.col("avg_value"), F.col("burned_area").cast("double")
-    agg = placed.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("_r"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
-    )
-    usable = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return agg.select("region_id", "n", F.when(usable, F.col("_r")).alias("correlation"))
+    return placed.groupBy("region_id").agg(F.count(F.lit(1)).alias("n"), correlation(x, y).alias("correlation"))

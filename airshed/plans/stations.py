@@ -10,12 +10,13 @@ stations always cover every station id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.address import address_tokens, clean_province_name, raw_province, station_label
 from airshed.functions.parsing import parse_reading_number
 from airshed.operators.keys import latest_per_key
+from airshed.operators.near_texts import near_texts
 from airshed.sources.payloads import ACCEPTED
 
 SHORT_ADDRESS = "short_address"
@@ -113,6 +114,24 @@ def unmatched_names(rejected: DataFrame) -> DataFrame:
     )
 
 
+def comparable_name(name: Column | str) -> Column:
+    """A name in lower case without white space at its ends, no-break spaces included."""
+    return F.lower(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
+def suggest_names(unmatched: DataFrame, provinces: DataFrame, max_edits: int = 2) -> DataFrame:
+    """For each unmatched province text, the province names with the fewest edits, all of them if several are equally near.
+
+    A text without a name within ``max_edits`` keeps one row with NULLs.
+    """
+    texts = unmatched.withColumn("_text", comparable_name("province_text"))
+    names = province_name_ids(provinces).withColumn("_name", comparable_name("province_name"))
+    near = near_texts(texts, names, "_text", "_name", max_edits)
+    least = near.groupBy("_text").agg(F.min("distance").alias("distance"))
+    nearest = near.join(least, ["_text", "distance"]).join(names, "_name")
+    return texts.join(nearest, "_text", "left").select("province_text", "province_name", "province_id", "distance", "station_count")
+
+
 def station_changes(today: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare today's station rows with the stored ones by station code."""
     cols = ["station_name", "station_address", "lat", "long", "province_id"]
