@@ -9,8 +9,8 @@ the same token of its own or a wider class, so that classes are ordered and nest
 What is left between valid tokens fills the template's slots. The article is all
 slots below the smallest valid container that holds the text and its headline.
 
-A vector is kept as the exclusive-or of one hash per page, so it is summed like
-a count and no task ever holds a host. An article or main element decides only
+A vector is kept as the sum of one hash per page, so it is summed like a count
+and no task ever holds a host. An article or main element decides only
 between containers that hold most of the text. Hosts with too few pages for a
 template are read page by page, by the same rule.
 """
@@ -20,9 +20,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from decimal import Decimal
 
 import pyarrow as pa
 import xxhash
@@ -34,16 +34,24 @@ from airshed.operators.sizing import fits_broadcast
 
 #: Pages that a template needs at least, and the share of a host's pages that a template class covers.
 MIN_PAGES, MIN_COVERAGE = 3, 0.5
-#: Repeated text inside the main slot goes only while it is less than this share of the slot.
-MAX_REPEATED_SHARE = 0.2
+#: The share of links in a repeated container that makes it a menu.
+MENU_LINKS = 0.5
 #: The share of the text that the article's container holds at least, and an article or main element that is preferred to it.
 WHOLE, MOST = 0.9, 0.5
+#: Occurrence vectors are summed modulo this.
+VECTORS = 2**62
 #: Templates of up to so many hosts are sent to the pages, which then need no shuffle.
 MAX_BROADCAST_HOSTS = 100_000
 
-UNSEEN = "script style title noscript template textarea svg math iframe object select button".split()
+#: Elements whose content is not shown as text. Unclosed, the first kind takes the rest of the page with it, the other only its own tag.
+UNPARSED = {*"script style title textarea".split()}
+UNSEEN = UNPARSED | {*"noscript template svg iframe object select button annotation".split()}
 CONTAINERS = {*"html body div section article main nav header footer aside form ul ol dl table figure blockquote details dialog menu fieldset".split()}
-INLINE = {*"a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup time tt u var wbr ins del input".split()}
+INLINE = {*"a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup time tt u var wbr ins del input".split()} | {
+    *"math mi mn mo ms mtext mrow msup msub msubsup mfrac msqrt mroot mover munder munderover mtable mtr mtd mspace mstyle mpadded mphantom semantics".split()
+}
+#: Containers inside so many others count as part of the innermost of these.
+MAX_DEPTH = 100
 BOILERPLATE = {*"nav header footer aside form menu dialog fieldset".split()}
 MAIN = {"article", "main"}
 #: Containers that are never judged by their names.
@@ -52,13 +60,82 @@ UNNAMED = {*"html body main article".split()}
 BOILERPLATE_WORDS = {
     *"ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 }
-TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({"|".join(UNSEEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)""",
-    re.S | re.I,
-)
+#: Words that say nothing of their own in a name such as ``comments-area``.
+NEUTRAL_WORDS = {
+    *"area bar block body bottom box col column container content global group holder inner item items left link links list main outer page panel post posts primary right row secondary section site slot top unit wrap wrapper".split()
+}
+TAG_NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+TAG_PART = re.compile(r"""=\s*(["'])|>""")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def remembered(function: Callable) -> Callable:
+    """``function`` with its latest results kept. Unlike the standard cache, it can be sent to workers that lack this package."""
+    known: dict = {}
+
+    def call(*args):
+        if args not in known:
+            if len(known) >= 10_000:
+                known.clear()
+            known[args] = function(*args)
+        return known[args]
+
+    return call
+
+
+def read_markup(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Texts and tags of a page in order: (text, False, "", "") or ("", whether it closes, name, attributes).
+
+    Comments and elements without visible text are skipped. The reader only moves
+    forward: what is known to occur nowhere further on is not looked for again.
+    """
+    last = {mark: page.rfind(mark) for mark in ">\"'"}
+    unclosed: set[str] = set()
+    at = 0
+    while at < len(page):
+        start = page.find("<", at)
+        if start < 0:
+            start = len(page)
+        if start > at:
+            yield page[at:start], False, "", ""
+        if start == len(page):
+            return
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        name = TAG_NAME.match(page, start + 1)
+        if start > last[">"] or not (name or page[start + 1 : start + 2] in ("!", "?", "/")):
+            yield "<", False, "", ""
+            at = start + 1
+            continue
+        if not name:
+            at = page.find(">", start) + 1
+            continue
+        end = name.end()
+        while (part := TAG_PART.search(page, end)) and part[1]:
+            # A value without a closing quote ends with its tag.
+            end = page.index(part[1], part.end()) + 1 if last[part[1]] >= part.end() else part.end()
+        if not part:
+            # The last sign that ends a tag stands inside a quoted value, so quotes are out of order from here on.
+            last |= {'"': -1, "'": -1}
+            end = page.find(">", name.end())
+        else:
+            end = part.start()
+        tag, attributes = name[2].lower(), page[name.end() : end]
+        at = end + 1
+        if tag not in UNSEEN:
+            yield "", name[1] == "/", tag, attributes
+        elif not name[1] and not (attributes.endswith("/") and tag not in UNPARSED):
+            closing = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if closing:
+                at = closing.end()
+            elif tag in UNPARSED:
+                return
+            else:
+                unclosed.add(tag)
+
+
 @dataclass
 class Block:
     path: str  # containers around the block, outermost first
@@ -67,15 +144,17 @@ class Block:
     level: int  # 1 or 2 in a heading of that level, else 0
 
 
-@lru_cache(maxsize=10_000)
+@remembered
 def label_of(tag: str, attributes: str) -> str:
     """A container's tag and classes, after ``!`` if a name tells of boilerplate and ``^`` if it only tells of a header.
 
+    A name tells something if all its words do or are neutral: ``related-posts``, but not ``related-work``.
     Ids and names with digits differ between pages and are left out.
     """
     names = [(kind.lower(), name) for kind, *value in NAMES.findall(attributes) for name in "".join(value).lower().split()]
     classes = sorted({name for kind, name in names if kind == "class" and not re.search(r"[\d/]", name)})
-    telling = {word for _, name in names for word in re.split(r"[-_]", name)} & BOILERPLATE_WORDS if tag not in UNNAMED else set()
+    words = [{*re.split(r"[-_]+", name)} for _, name in names] if tag not in UNNAMED else []
+    telling = {word for parts in words if parts <= BOILERPLATE_WORDS | NEUTRAL_WORDS for word in parts & BOILERPLATE_WORDS}
     return ("!" if telling - {"header"} else "^" if telling else "") + ".".join([tag, *classes])
 
 
@@ -90,6 +169,7 @@ def read_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     path, linked, in_link, level = "", 0, False, 0
     articles: set[str] = set()
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -99,17 +179,12 @@ def read_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in TOKEN.finditer(page):
-        text = match[5]
-        if text is not None:
+    for text, closing, tag, attributes in read_markup(page):
+        if not tag:
             decoded = html.unescape(text) if "&" in text else text
             parts.append(decoded)
             linked += in_link * len(decoded.strip())
             continue
-        tag = (match[3] or "").lower()
-        if not tag:
-            continue
-        closing = match[2] == "/"
         if tag in INLINE:
             in_link = not closing if tag == "a" else in_link
             if tag == "br":
@@ -120,17 +195,19 @@ def read_blocks(page: str) -> list[Block]:
         level = int(tag[1]) if tag in ("h1", "h2") and not closing else 0
         if tag in CONTAINERS:
             if not closing:
-                label = label_of(tag, match[4])
+                label = label_of(tag, attributes)
                 if tag == "article":
                     # The first article of its kind is told from those that follow, such as teasers.
                     place = f"{path}/{label}"
                     label += ".~" if place in articles else ""
                     articles.add(place)
                 stack.append((tag, label))
-            elif any(tag == open_tag for open_tag, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-            path = "/".join(label for _, label in stack)
+                opened[tag] += 1
+            elif opened[tag]:
+                while (last := stack.pop()[0]) != tag:
+                    opened[last] -= 1
+                opened[tag] -= 1
+            path = "/".join(label for _, label in stack[:MAX_DEPTH])
     end_block()
     return blocks
 
@@ -143,7 +220,7 @@ def text_token(block: Block) -> int:
     return token_of(f"{block.path}\n{block.text}")
 
 
-@lru_cache(maxsize=10_000)
+@remembered
 def containers_of(path: str) -> tuple[str, ...]:
     """The paths of all containers around a block, outermost first."""
     labels = path.split("/") if path else []
@@ -216,9 +293,15 @@ def extract(page: str, template_texts: frozenset[int] = frozenset(), host_slot:
     top = host_slot if host_slot is not None and weights.get(host_slot, [0])[0] else article_container(weights)
     spared |= frozenset(containers_of(top))
     body = [b for b in blocks if (not top or b.path == top or b.path.startswith(f"{top}/")) and not is_boilerplate(b.path, spared, confirmed)]
-    repeated = [b for b in body if text_token(b) in template_texts] if template_texts else []
-    if sum(len(b.text) for b in repeated) < MAX_REPEATED_SHARE * sum(len(b.text) for b in body):
-        body = [b for b in body if text_token(b) not in template_texts]
+    if template_texts:
+        # Text that all pages share stays: it may be a heading. Only containers that hold nothing else, and mostly links, are menus.
+        own = {c for b in body if text_token(b) not in template_texts for c in containers_of(b.path)}
+        chars: Counter[str] = Counter()
+        links: Counter[str] = Counter()
+        for b in body:
+            chars[b.path] += len(b.text)
+            links[b.path] += b.linked
+        body = [b for b in body if b.path in own or b.path == top or links[b.path] < MENU_LINKS * chars[b.path]]
     return "\n\n".join(b.text for b in body)
 
 
@@ -248,7 +331,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = Counter(text_token(b) for b in blocks)
             for token, slot in page_tokens(blocks).items():
                 entry = found.setdefault((host, token), [0, 0, slot])
-                entry[0] ^= token_of(f"{key} {counts.get(token, 1)}")
+                entry[0] = (entry[0] + token_of(f"{key} {counts.get(token, 1)}")) % VECTORS
                 entry[1] += 1
         if found:
             yield _batch(found, ["vector", "pages", "slot"], [pa.int64(), pa.int64(), pa.string()])
@@ -293,7 +376,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     tokens = stored(
         hosted.mapInArrow(_occurrences, "host string, token long, vector long, pages long, slot string")
         .groupBy("host", "token")
-        .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.max("slot").alias("slot"))
+        .agg(F.pmod(F.sum(F.col("vector").cast("decimal(20,0)")), F.lit(Decimal(VECTORS))).cast("long").alias("vector"), F.sum("pages").alias("pages"), F.max("slot").alias("slot"))
         .where(F.col("pages") >= MIN_PAGES),
         "page-tokens",
     )
