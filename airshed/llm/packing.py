@@ -3,9 +3,11 @@
 Each document is cut into full windows and a remainder. Remainders are placed
 online: of all fill levels that leave room, take the one after which the squared
 counts of partly filled windows sum to the least, which keeps the levels spread
-out so that later remainders find a match. What is still partly filled when a
-task ends is joined and cut into full windows, so each task pads one window at
-most. No rows are shuffled.
+out so that later remainders find a match. Where even that would crowd a level, a
+window that is nearly full takes the remainder's beginning and is done; the rest
+is placed anew. A level therefore never holds more than a few windows, whatever
+the lengths. What is still partly filled when a task ends is joined and cut into
+full windows, so each task pads one window at most. No rows are shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ from pyspark.sql import DataFrame
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
-#: Partly filled windows that a task may hold; beyond, they are joined early. Bounds its memory to some 32 MB of ids.
-MAX_OPEN = 8192
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: The split pattern of the byte-level tokenizer, as its published description gives it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,16 +79,27 @@ class Packer:
         possible[0] = True
         best = np.where(possible, change, np.iinfo(np.int64).max)
         level = len(best) - 1 - int(best[::-1].argmin())  # of equal choices the fullest
+        if best[level] > 1:  # more than a window on a level of its own would add
+            fuller = self.size - n + 1 + int(self.counts[self.size - n + 1 : self.size].argmax()) if n > 1 else 0
+            if self.counts[fuller] > 0 and fuller:
+                doc, start, ids = piece
+                room = self.size - fuller
+                self.put((doc, start, ids[:room]), fuller)
+                self.place((doc, start + room, ids[room:]))
+                return
+        self.put(piece, level)
+
+    def put(self, piece: Piece, level: int) -> None:
+        """Add a piece to a window of the given fill; level 0 is a new window."""
         window = self.levels[level].pop() if level else []
         self.counts[level] -= level > 0
         window.append(piece)
-        if level + n == self.size:
+        filled = level + len(piece[2])
+        if filled == self.size:
             self.close(window)
         else:
-            self.levels[level + n].append(window)
-            self.counts[level + n] += 1
-            if self.counts.sum() > MAX_OPEN:
-                self.join_open()
+            self.levels[filled].append(window)
+            self.counts[filled] += 1
 
     def join_open(self) -> None:
         """Close all partly filled windows by cutting their pieces into full ones; the last may stay short."""

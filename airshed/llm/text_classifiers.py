@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from airshed.llm.byte_conv import ByteConvNet, train
 
-#: Bounds of the training sample: documents per class, excerpts of each and their length in characters.
-SAMPLE_PER_CLASS = 1000
+#: Bounds of the training sample: documents per class, fewer where there are many classes, excerpts of each and their length in characters.
+SAMPLE_PER_CLASS, SAMPLE, LEAST_PER_CLASS = 1000, 20_000, 50
 EXCERPTS = 3
 EXCERPT_CHARS = 400
-#: Labels beyond this many, the rarest first, are not learned.
-MAX_CLASSES = 128
 UNDETERMINED = "und"
 
 
@@ -31,23 +29,20 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def training_excerpts(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[bytes], np.ndarray, list]:
-    """Excerpts of about ``per_class`` documents of each label, the labels' indices, and the labels.
+    """Excerpts of about ``per_class`` documents of each label, the labels' indices, and the labels. Every label takes part.
 
     ``labels`` has doc_id and label. Documents are drawn from it by a hash of
     the id, the same in every run, before any text is read. Null labels and
     texts teach nothing, nor do ids with several labels.
     """
     agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("doc_id is not null and label = other").drop("other")
-    sizes = agreed.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
-    if not sizes:
-        return [], np.zeros(0, int), []
-    share = F.when(F.lit(False), 0.0)
-    for row in sizes:
-        share = share.when(F.col("label") == row["label"], min(1.0, per_class / row["count"]))
+    sizes = agreed.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    classes = sizes.count()
+    per_class = min(per_class, max(LEAST_PER_CLASS, SAMPLE // max(classes, 1)))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     # A class drawn by hash has its expected size give or take a few per cent; the limit makes the bound strict.
-    most = 2 * per_class * len(sizes)
-    drawn = F.broadcast(agreed.where(draw < share).limit(most))
+    most = 2 * per_class * classes
+    drawn = F.broadcast(agreed.join(sizes, "label").where(draw < per_class / F.col("size")).select("doc_id", "label").limit(most))
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     starts = F.array_distinct(F.array(*[(room * i / (EXCERPTS - 1)).cast("int") + 1 for i in range(EXCERPTS)]))
     excerpts = F.transform(starts, lambda start: F.substring("text", start, F.lit(EXCERPT_CHARS)))
@@ -72,7 +67,8 @@ def learn_languages(documents: DataFrame) -> tuple[ByteConvNet | None, list[str]
     texts, targets, names = training_excerpts(documents, documents.select("doc_id", F.col("lang").alias("label")))
     if not names:
         return None, []
-    return train(texts, targets, len(names), widths=(2, 3, 4), filters=8, window=256), names
+    # More languages need more features to be told apart.
+    return train(texts, targets, len(names), widths=(2, 3, 4), filters=max(8, len(names) // 4), window=256), names
 
 
 def score_quality(documents: DataFrame, net: ByteConvNet | None) -> DataFrame:
