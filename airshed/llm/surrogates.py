@@ -4,8 +4,9 @@ Mentions are found with one pattern; names found in a text are then replaced
 wherever else they stand in it. Each distinct value gets one surrogate,
 derived from a secret key and the value, so every mention of it in the corpus,
 however it is punctuated, is replaced alike. A surrogate has the type and
-format of its value: digits stay digits, cards keep a valid check digit, given
-names stay names of the same gender and script. A check over all values sees to
+format of its value: digits stay digits, cards and account numbers keep valid check
+digits, names stay names of the same gender and script. Numbers whose check digits
+are wrong are no cards or accounts and stay. A check over all values sees to
 it that no two values share a surrogate and that no surrogate is a value that
 really occurs; losers of a collision draw again, from longer surrogates where
 the format leaves few.
@@ -15,6 +16,7 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +31,19 @@ GIVEN_NAMES = {
     "cyrillic_female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "cyrillic_male": "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
 }
+#: The names that stand in for them. None is in the lists above, so a surrogate is never taken for another person.
+NEW_NAMES = {
+    "latin_female": "Adele Agnes Bianca Bridget Cecilia Clara Daphne Edith Esther Felicia Flora Gloria Greta Helga Ingrid Irene Joyce Lydia Mabel Nora Olivia Petra Rosalind Ruth Sabina Stella Tamara Vera Wilma Yvonne".split(),
+    "latin_male": "Adrian Albert Arthur Bernard Bruno Clement Conrad Dominic Edgar Ernest Felix Gilbert Gregor Harold Hugo Isaac Julian Leonard Magnus Norman Oscar Oswald Philip Quentin Ralph Rupert Sebastian Theodore Victor Walter".split(),
+    "cyrillic_female": "Алла Валентина Вера Галина Дарья Жанна Зоя Людмила Нина Раиса".split(),
+    "cyrillic_male": "Антон Борис Виктор Глеб Денис Егор Игорь Олег Павел Юрий".split(),
+}
+#: Words after a name that make it the name of a place or an institution.
+PLACES = "Airport Avenue Boulevard Bridge Building Center Centre College Foundation Hospital Institute Library Memorial Museum Park Prize Road School Square Stadium Station Street Tower University".split()
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 LATIN_SYLLABLES = "bar bel cor dal den far gal har kel lan mar nor pel quin ral sel tor val wen zan".split()
 CYRILLIC_SYLLABLES = "бар вол гор дан жар зор кал лаз мар нор пав рад сел тар фед чер".split()
-SURNAME_ENDS = {"latin": "ford ley man ner sen son ton wood".split(), "cyrillic": "ев енко ин ов ский ук".split()}
+SURNAME_ENDS = {"latin": "ford ley man ner sen son ton wood".split(), "cyrillic": "ев енко ин ов ский ук".split(), "cyrillic_female": "ева ина ова ская".split()}
 
 _any_given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _name = r"\p{Lu}\p{L}*[\p{Ll}](?:[-’']\p{L}+)?"
@@ -51,9 +62,11 @@ SHAPES = {
 }
 #: Digits without a separator are a phone number only after a word that says so.
 _called = r"(?=\d)(?<=[ :.])(?<=\b(?i:phone|tel|telephone|mobile|fax|call)[.:]{0,2} {0,2})\d{7,12}(?![\w@]|[.-]\d)"
-_secret = r"""(?=[\w+/-])(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|secret_key|access_key|token|api_key|api-key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
-_given = rf"(?:{_any_given})(?= (?:\p{{Lu}}\. ?){{0,2}}{_name})"
-_surname = rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{_any_given}) (?:|\p{{Lu}}\. |\p{{Lu}}\. ?\p{{Lu}}\. |\p{{Lu}}\p{{L}}{{1,14}} ))|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}"
+# A plain word after a colon and a space is prose, as in "token: available".
+_secret = r"""(?=[\w+/-])(?!(?<=: )[a-z]+(?:[\s.,;!?]|$))(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|secret_key|access_key|token|api_key|api-key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
+_place = rf"(?:{'|'.join(PLACES)})\b"
+_given = rf"(?:{_any_given})(?= (?:\p{{Lu}}\. ?){{0,2}}{_name})(?! (?:\p{{Lu}}[\p{{L}}.]* ){{1,2}}{_place})"
+_surname = rf"(?=\p{{Lu}})(?<= )(?!{_place})(?:(?<=\b(?:{_any_given}) (?:|\p{{Lu}}\. |\p{{Lu}}\. ?\p{{Lu}}\. |\p{{Lu}}\p{{L}}{{1,14}} ))|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}(?!\p{{L}}| {_place})"
 PERSON = rf"\b{_given}|{_surname}"
 #: Finds every mention; what surrounds a number keeps versions, dates and longer numbers out.
 MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_called}|{_secret}|{PERSON}"
@@ -62,11 +75,16 @@ MAX_BROADCAST_BYTES = 64 << 20
 BY_DIGITS = ("card", "phone", "national_id")
 #: From this attempt on, phone and identity numbers that found no free number of their length get longer ones.
 LONGER_NUMBERS_FROM = 4
+#: The kind of what looks like a number of a bank but has wrong check digits.
+UNRELATED = "unrelated"
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention: a shape above, a group of given names, ``surname`` or ``secret``."""
-    kinds = F.when(F.lit(False), "")
+    """The kind of a mention: a shape above, a group of given names, ``surname``, ``secret`` or ``UNRELATED``."""
+    digits = F.regexp_replace(mention, r"\D", "")
+    wrong_card = mention.rlike(f"^(?:{SHAPES['card']})$") & (_with_check_digit(digits) != digits)
+    wrong_iban = mention.rlike(f"^(?:{SHAPES['iban']})$") & (_remainder_of_iban(mention) != 1)
+    kinds = F.when(wrong_card | wrong_iban, UNRELATED)
     for kind, shape in SHAPES.items():
         kinds = kinds.when(mention.rlike(f"^(?:{shape})$"), kind)
     for group, names in GIVEN_NAMES.items():
@@ -112,6 +130,21 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.substring(number, F.lit(1), F.length(number) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
+def _remainder_of_iban(number: Column) -> Column:
+    """The remainder by 97 of an account number, letters counting from 10 on; 1 if its check digits are right."""
+    compact = F.replace(number, F.lit(" "), F.lit(""))
+    moved = F.split(F.concat(F.substring(compact, F.lit(5), F.length(compact)), F.substring(compact, 1, 4)), "")
+    worth = F.transform(moved, lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(worth, F.lit(0), lambda left, x: (left * F.when(x > 9, 100).otherwise(10) + x) % 97)
+
+
+def _with_iban_check(number: Column) -> Column:
+    """``number`` with the two digits after its country set so that its check holds."""
+    rest = F.substring(number, F.lit(5), F.length(number))
+    blank = F.concat(F.substring(number, 1, 2), F.lit("00"), rest)
+    return F.concat(F.substring(number, 1, 2), F.lpad((98 - _remainder_of_iban(blank)).cast("string"), 2, "0"), rest)
+
+
 def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The surrogate that ``key`` gives a value at this attempt."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), kind, value), 512)
@@ -139,11 +172,13 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
             F.when(kind == "email", F.concat(_scrambled(d, F.substring_index(value, "@", 1)), added, F.lit("@"), host))
             .when(kind == "ip", address if attempt == 0 else anywhere)
             .when(kind == "card", _with_check_digit(numbered))
+            .when(kind == "iban", let(numbered, _with_iban_check))
             .when(kind == "ipv6", F.concat(F.lit("2001:db8:"), F.regexp_replace(F.substring(F.sha2(d, 256), 1, 24), "(.{4})(?=.)", "$1:")))
             .when((kind == "phone") & (F.length(value) == 10) & ~value.startswith("0"), phone)
             .when(kind.isin("phone", "national_id"), F.concat(numbered, digits))
             .when((kind == "secret") & ~value.rlike("[A-Za-z0-9]"), F.substring(F.sha2(d, 512), F.lit(1), F.length(value) + attempt))
             .when(kind == "secret", F.concat(numbered, added))
+            .when((kind == "surname") & value.rlike(r"^\p{IsCyrillic}.*[ая]$"), surname(CYRILLIC_SYLLABLES, SURNAME_ENDS["cyrillic_female"]))
             .when((kind == "surname") & value.rlike(r"^\p{IsCyrillic}"), surname(CYRILLIC_SYLLABLES, SURNAME_ENDS["cyrillic"]))
             .when(kind == "surname", surname(LATIN_SYLLABLES, SURNAME_ENDS["latin"]))
             .otherwise(numbered)
@@ -152,14 +187,13 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
     return let(digest, made)
 
 
-def given_name_surrogate(kind: Column, value: Column, key: str) -> Column:
-    """Another given name of the same group: the group's list turned by a keyed number of places, so no two names meet."""
-    turned = F.when(F.lit(False), "")
+def given_name_surrogate(value: Column, key: str) -> Column:
+    """A new given name of the same group. The key puts the new names in an order, so known pairs do not tell the others."""
+    pairs = []
     for group, names in GIVEN_NAMES.items():
-        places = 1 + F.pmod(F.xxhash64(F.lit(key), F.lit(group)), F.lit(len(names) - 1))
-        options = F.array(*[F.lit(x) for x in names])
-        turned = turned.when(kind == group, F.get(options, (F.array_position(options, value) - 1 + places) % len(names)))
-    return turned
+        order = sorted(NEW_NAMES[group], key=lambda name: hashlib.sha256(f"{key}|{group}|{name}".encode()).digest())
+        pairs += zip(names, order)
+    return F.element_at(F.create_map(*[F.lit(name) for pair in pairs for name in pair]), value)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -170,7 +204,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     draw again until all are served.
     """
     groups = list(GIVEN_NAMES)
-    done = [values.where(F.col("kind").isin(groups)).withColumn("surrogate", given_name_surrogate(F.col("kind"), F.col("value"), key))]
+    done = [values.where(F.col("kind").isin(groups)).withColumn("surrogate", given_name_surrogate(F.col("value"), key))]
     open_values = values.where(~F.col("kind").isin(groups))
     taken = [open_values.select("kind", F.col("value").alias("surrogate"))]
     attempt = 0
@@ -217,11 +251,12 @@ def replacements(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("value", value_of(F.col("kind"), mention)),
         "mentions",
     )
-    surrogates = stored(assign_surrogates(stored(found.select("kind", "value").distinct(), "values"), key), "surrogates")
+    surrogates = stored(assign_surrogates(stored(found.where(F.col("kind") != UNRELATED).select("kind", "value").distinct(), "values"), key), "surrogates")
     by_digits = F.col("kind").isin(*BY_DIGITS)
+    new = F.when(by_digits, _in_format(mention, F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
     return (
-        found.join(surrogates, ["kind", "value"])
-        .select("doc_id", "text_key", "later_names", "at", F.when(by_digits, _in_format(mention, F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("new"))
+        found.join(surrogates, ["kind", "value"], "left")
+        .select("doc_id", "text_key", "later_names", "at", F.when(F.col("kind") == UNRELATED, mention).otherwise(new).alias("new"))
         .groupBy("doc_id", "text_key", "later_names")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("replacements"))
     )
