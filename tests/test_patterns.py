@@ -81,18 +81,24 @@ def test_best_cuts_equal_a_search_over_all_cuts():
     assert best_cuts(np.zeros(30), 6, 0.0) == ()
 
 
-def test_a_planted_jump_is_found_and_noise_gives_none(spark):
+@pytest.mark.parametrize("factor", [1.5, 1.0])
+def test_a_planted_jump_is_found_and_noise_gives_none(spark, factor):
     rng = np.random.default_rng(8)
     rows = []
     for month in range(36):
         haze = 40 + 20 * math.sin(month)
-        for s in range(40):
-            jump = 1.5 if s == 2 and month >= 20 else 1.0
+        for s in range(8):
+            jump = factor if s == 2 and month >= 20 else 1.0
             rows.append((f"{s}t", 1, dt.date(2020 + month // 12, month % 12 + 1, 5), float(haze * (s + 1) * jump * rng.uniform(0.97, 1.03)), 1))
     rows += [("alone", 1, dt.date(2020, 1, 1), 5.0, 2), ("zero", 1, dt.date(2020, 1, 1), 0.0, 1), ("nowhere", None, dt.date(2020, 1, 1), 5.0, None)]
-    got = series.level_shifts(series.station_ratios(spark.createDataFrame(rows, PLACED))).collect()
-    assert [(r.station_code, r.shift_month) for r in got] == [("2t", dt.date(2021, 9, 1))]
-    assert got[0].ratio_after / got[0].ratio_before == pytest.approx(1.5, rel=0.05)
+    got = {r.station_code: r for r in series.level_shifts(series.station_ratios(spark.createDataFrame(rows, PLACED))).collect()}
+    if factor == 1:
+        assert not got
+    else:
+        # The jump also lowers the other stations against their region, by a seventh of its size.
+        assert got["2t"].shift_month == dt.date(2021, 9, 1)
+        assert got["2t"].ratio_after / got["2t"].ratio_before == pytest.approx(1.5, rel=0.05)
+        assert all(r.ratio_after < r.ratio_before for station, r in got.items() if station != "2t")
 
 
 # Seasons
