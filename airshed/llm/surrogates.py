@@ -40,13 +40,15 @@ NEW_NAMES = {
 }
 #: Words after a name that make it the name of a place or an institution.
 PLACES = "Airport Avenue Boulevard Bridge Building Center Centre College Foundation Hospital Institute Library Memorial Museum Park Prize Road School Square Stadium Station Street Tower University".split()
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
+#: Phrases that a person's name follows, whatever the name is.
+INTRODUCTIONS = ["name is", "I am", "I'm", "signed by", "written by", "je m'appelle", "Je m'appelle", "ich heiße", "Ich heiße", "me llamo", "Me llamo", "меня зовут", "Меня зовут"]
 LATIN_SYLLABLES = "bar bel cor dal den far gal har kel lan mar nor pel quin ral sel tor val wen zan".split()
 CYRILLIC_SYLLABLES = "бар вол гор дан жар зор кал лаз мар нор пав рад сел тар фед чер".split()
 SURNAME_ENDS = {"latin": "ford ley man ner sen son ton wood".split(), "cyrillic": "ев енко ин ов ский ук".split(), "cyrillic_female": "ева ина ова ская".split()}
 
 _any_given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_name = r"\p{Lu}\p{L}*[\p{Ll}](?:[-’']\p{L}+)?"
+_name = r"\p{Lu}(?:\p{L}*\p{Ll}(?:[-’']\p{L}+)?|[’']\p{Lu}\p{L}+)"
 _group = "[0-9A-Fa-f]{1,4}"
 _octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What each kind of mention looks like on its own, most specific first.
@@ -66,7 +68,11 @@ _called = r"(?=\d)(?<=[ :.])(?<=\b(?i:phone|tel|telephone|mobile|fax|call)[.:]{0
 _secret = r"""(?=[\w+/-])(?!(?<=: )[a-z]+(?:[\s.,;!?]|$))(?<=[=: "'])(?<=(?i:password|passwd|pwd|secret|secret_key|access_key|token|api_key|api-key|apikey)["']?[ ]{0,2}[=:][ ]{0,2}["']?)[\w+/=.-]{6,}"""
 _place = rf"(?:{'|'.join(PLACES)})\b"
 _given = rf"(?:{_any_given})(?= (?:\p{{Lu}}\. ?){{0,2}}{_name})(?! (?:\p{{Lu}}[\p{{L}}.]* ){{1,2}}{_place})"
-_surname = rf"(?=\p{{Lu}})(?<= )(?!{_place})(?:(?<=\b(?:{_any_given}) (?:|\p{{Lu}}\. |\p{{Lu}}\. ?\p{{Lu}}\. |\p{{Lu}}\p{{L}}{{1,14}} ))|(?<=\b(?:{'|'.join(TITLES)})\.? )){_name}(?!\p{{L}}| {_place})"
+_between = r"(?:|\p{Lu}\. |\p{Lu}\. ?\p{Lu}\. |\p{Lu}[\p{L}’'-]{1,14} )"
+_title = rf"(?:{'|'.join(TITLES)})\.?"
+# An introduction counts before a first and a last name only, as in "I am Priya Raman" but not "I am German".
+_introduced = rf"(?<=\b(?:{'|'.join(INTRODUCTIONS)}) )(?={_name} {_name})|(?<=\b(?:{'|'.join(INTRODUCTIONS)}) \p{{Lu}}[\p{{L}}’'-]{{1,14}} )"
+_surname = rf"(?=\p{{Lu}})(?<= )(?!{_place})(?:(?<=\b(?:{_any_given}|{_title}) {_between})|{_introduced}){_name}(?!\p{{L}}| {_place})"
 PERSON = rf"\b{_given}|{_surname}"
 #: Finds every mention; what surrounds a number keeps versions, dates and longer numbers out.
 MENTION = rf"(?<![\w.+@-])(?:{'|'.join(SHAPES.values())})(?![\w@]|[.-]\d)|{_called}|{_secret}|{PERSON}"
