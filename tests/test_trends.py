@@ -98,6 +98,26 @@ def test_haze_events_equal_a_search_over_all_links(spark):
     assert {tuple(r) for r in analytics.haze_events(enriched, stations).collect()} == expected
 
 
+def test_neighbours_of_high_stations_do_not_multiply_the_graph(spark, monkeypatch):
+    # A square of stations 33 km apart, all of them high for ten days: each has eight neighbours on three days.
+    places = [(f"s{i:02}x{j:02}", 10 + 0.3 * i, 100 + 0.3 * j) for i in range(8) for j in range(8)]
+    frame = type(spark.range(1))
+    kept, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **b: kept.append(checkpoint(df, *a, **b)) or kept[-1])
+    enriched = spark.createDataFrame([(s, 1, day(n), 150.0, 4) for s, *_ in places for n in range(1, 11)], "station_code string, province_id long, date date, value double, level long")
+    found = analytics.haze_events(enriched, spark.createDataFrame(places, "station_code string, lat double, long double"))
+    assert [tuple(r) for r in found.collect()] == [(day(1), "s00x00", day(10), 64, 1, 640, 150.0)]
+    assert max(df.count() for df in kept) <= 640
+
+
+def test_haze_goes_on_over_months_and_over_1970(spark):
+    begin = dt.date(1969, 10, 1)
+    rows = [("a", 1, begin + dt.timedelta(days=n), 150.0, 4) for n in range(1200) if n not in (500, 501)]
+    enriched = spark.createDataFrame(rows, "station_code string, province_id long, date date, value double, level long")
+    found = analytics.haze_events(enriched, spark.createDataFrame([("a", 10.0, 100.0)], "station_code string, lat double, long double"))
+    assert sorted((r["start_date"], r["station_days"]) for r in found.collect()) == [(begin, 500), (begin + dt.timedelta(days=502), 698)]
+
+
 def test_exported_tabs_keep_their_text(spark, tmp_path):
     for tab, cell_range in TAB_RANGES.items():
         width = ord(cell_range[-1]) - ord("A") + 1
