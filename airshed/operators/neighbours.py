@@ -85,3 +85,30 @@ def group_numbers(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (group[group] != group).any():
             group = group[group]
     return group
+
+
+def estimates_from_around(lat: np.ndarray, long: np.ndarray, total: np.ndarray, count: np.ndarray, wanted: np.ndarray, radius_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates for the sites ``wanted``, and from how many readings each is made.
+
+    ``total`` and ``count`` have a row per site and a column per day. Readings of
+    the site itself come first; else those within the radius are weighted by
+    1 / distance squared, which is one matrix product for all days.
+    """
+    finite = np.isfinite(total)
+    plain, odd = np.where(finite, total, 0.0), np.argwhere(~finite)
+    value, used = np.empty((len(wanted), total.shape[1])), np.empty((len(wanted), total.shape[1]))
+    step = max(1, MAX_DISTANCES // len(lat))
+    for begin in range(0, len(wanted), step):
+        some = wanted[begin : begin + step]
+        apart = distances_km(lat[some, None], long[some, None], lat, long)
+        near = apart <= radius_km
+        # Different coordinates can be so close that their distance rounds to zero.
+        weight = np.where(near, 1.0 / np.maximum(apart, 1e-6) ** 2, 0.0)
+        weight[np.arange(len(some)), some] = 0.0
+        around = weight @ plain
+        for site, day in odd:
+            around[weight[:, site] > 0, day] += total[site, day]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value[begin : begin + step] = np.where(count[some] > 0, total[some] / count[some], around / (weight @ count))
+        used[begin : begin + step] = near.astype(float) @ count
+    return value, used

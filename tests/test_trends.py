@@ -118,6 +118,39 @@ def test_haze_goes_on_over_months_and_over_1970(spark):
     assert sorted((r["start_date"], r["station_days"]) for r in found.collect()) == [(begin, 500), (begin + dt.timedelta(days=502), 698)]
 
 
+def most_rows(df) -> int:
+    """The largest number of rows that any step of the plan of ``df`` makes."""
+    df.collect()
+    most, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        step = todo.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(step.plan())
+        else:
+            rows = step.metrics().get("numOutputRows")
+            most = max(most, rows.get().value() if rows.isDefined() else 0)
+            todo += [step.children().apply(i) for i in range(step.children().size())]
+    return most
+
+
+def test_gaps_need_no_row_per_neighbour(spark):
+    # Forty stations near each other, each with a reading every fourth day.
+    places = {f"s{i}": (10 + 0.01 * i, 100.0) for i in range(40)}
+    rows = [(day(1) + dt.timedelta(days=n), s, float(n + i)) for i, s in enumerate(places) for n in range(i % 4, 120, 4)]
+    filled = analytics.gap_filled(spark.createDataFrame(rows, READING), spark.createDataFrame([(s, *p) for s, p in places.items()], "station_code string, lat double, long double"))
+    found = filled.where("origin = 'estimated'").collect()
+    values = {(s, d): v for d, s, v in rows}
+    for r in found[::97]:
+        near = {s: v for (s, d), v in values.items() if d == r["date"]}
+        weights = {s: 1 / (math.radians(places[s][0] - places[r["station_code"]][0]) * 6371.0) ** 2 for s in near}
+        assert (r["value"], r["neighbour_count"]) == (pytest.approx(sum(near[s] * w for s, w in weights.items()) / sum(weights.values())), len(near))
+    assert len(found) + len(rows) == filled.count() == 40 * 117
+    assert most_rows(filled) <= 40 * 120
+
+
 def test_exported_tabs_keep_their_text(spark, tmp_path):
     for tab, cell_range in TAB_RANGES.items():
         width = ord(cell_range[-1]) - ord("A") + 1
