@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.session import scratch_root
+
 FACTORS = ("burned_area", "nearby_burned_area", "factory_area")
 RESULT = "effects string, factor string, coefficient double, standard_error double, n bigint"
 #: Directions that carry less than this share of the scaled sums are taken for rounding.
@@ -17,8 +19,10 @@ TOLERANCE = 1e-10
 
 def panel_observations(side_by_side: DataFrame, provinces: DataFrame) -> DataFrame:
     """Complete province-years with their region, their factors as doubles and the fires in the rest of the region."""
+    scratch_root(side_by_side.sparkSession)
     regions = provinces.where(F.col("region_id").isNotNull()).select("province_id", "region_id")
-    placed = side_by_side.join(regions, "province_id")
+    # A row per province and year, which is read several times from here on; all readings stand behind it.
+    placed = side_by_side.join(regions, "province_id").checkpoint()
     around = placed.groupBy("region_id", "year").agg(F.sum("burned_area").alias("_region_area"))
     complete = placed.join(around, ["region_id", "year"]).where("avg_value IS NOT NULL AND burned_area IS NOT NULL AND factory_area IS NOT NULL")
     # The areas are exact decimals, so the difference is exact as well.

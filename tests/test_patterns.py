@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.plans import areas_in_space, factors, series
 from airshed.plans.series import best_cuts, decompose
@@ -158,3 +159,18 @@ def test_haze_that_drifts_in_after_two_days(spark):
     assert found.keys() == {(1, 2), (2, 1)}
     assert (found[1, 2].lag_days, found[1, 2].day_count) == (2, 75) and found[1, 2].correlation == pytest.approx(1)
     assert found[2, 1].correlation < 0.5
+
+
+def test_panel_sums_the_readings_once(spark):
+    summed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def mean(year):
+        summed.add(1)
+        return float(year % 7)
+
+    rows = [(p, y, p * 10 + y % 5, p) for p in (1, 2, 3) for y in range(2019, 2025)]
+    side = spark.createDataFrame(rows, "province_id long, year int, burned_area long, factory_area long").withColumn("avg_value", mean("year"))
+    provinces = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "province_id long, region_id long")
+    assert factors.factor_panel(factors.panel_observations(side, provinces)).where("n = 18").count() == 6
+    assert summed.value == len(rows)
