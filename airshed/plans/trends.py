@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.parsing import parse_reading_number
+from airshed.operators.evaluate import evaluate_once
 from airshed.plans.reports import with_year_month
 
 # Name of each pollutant's column and of its field in a station's answer, in order of precedence.
@@ -70,7 +71,10 @@ def trend_significance(placed: DataFrame, z_limit: float = 1.96, tolerance: floa
 def pollutant_index(parsed: DataFrame) -> DataFrame:
     """Largest index of each pollutant per station and day of the accepted answers, and the dominant pollutant."""
     keyed = parsed.where(F.col("station_code").isNotNull() & F.col("date").isNotNull())
-    indices = [parse_reading_number(F.get_json_object("measurements", f"$.{field}.aqi")).alias(name) for name, field in POLLUTANTS.items()]
-    out = keyed.select("station_code", "date", *indices).groupBy("station_code", "date").agg(*[F.max(name).alias(name) for name in POLLUTANTS])
+    # All pollutants come from one pass over the text, however often their rules look at them.
+    fields = ", ".join(f"{field} struct<aqi: string>" for field in POLLUTANTS.values())
+    read = evaluate_once(keyed.select("station_code", "date", "measurements"), {"_read": F.from_json("measurements", fields)})
+    indices = [parse_reading_number(f"_read.{field}.aqi").alias(name) for name, field in POLLUTANTS.items()]
+    out = read.select("station_code", "date", *indices).groupBy("station_code", "date").agg(*[F.max(name).alias(name) for name in POLLUTANTS])
     top = F.greatest(*POLLUTANTS)
     return out.withColumn("dominant", F.coalesce(*[F.when(F.col(name) == top, F.lit(name)) for name in POLLUTANTS]))

@@ -54,6 +54,12 @@ def test_highest_index_of_each_pollutant(spark, scratch):
     }
 
 
+def test_pollutants_are_read_in_one_pass(spark, scratch):
+    plan = pollutant_index_by_station_day(spark, write_folder(scratch))._jdf.queryExecution().optimizedPlan().toString()
+    # The answer, its latest measurement, and all pollutants of that.
+    assert plan.count("get_json_object(") + plan.count("from_json(") == 3
+
+
 def test_reporting_model_counts_repeated_and_missing_keys(spark, scratch):
     folder = write_folder(
         scratch,
