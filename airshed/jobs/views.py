@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.bands import MAX_BUCKETS_PER_BAND, usable_bands
 from airshed.plans.marts import MEAN_DECIMALS
-from airshed.storage.warehouse import Warehouse
+from airshed.storage.warehouse import Warehouse, few_listing_tasks
 
 # The rows that the views share. ``{width}`` is the width of the buckets that bands are looked up by.
 SHARED_SQL = """WITH readings AS ({readings}),
@@ -65,7 +65,8 @@ def create_views(wh: Warehouse, names: Iterable[str], readings_sql: str, station
     tables = {name: wh.select_sql(name) for name in ("provinces", "levels", "burned_areas") if wh.exists(name)}
     for name in names:
         text = (SHARED_SQL + VIEWS_SQL[name]).format(readings=readings_sql, stations=stations_sql, width=-(-widest // MAX_BUCKETS_PER_BAND), **tables)
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+        with few_listing_tasks(wh.spark):
+            wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
 
 
 def publish_warehouse_views(wh: Warehouse) -> None:

@@ -11,10 +11,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.jobs.views import create_views
 from airshed.jobs.warehouse import RefreshInterrupted, refresh_warehouse
 from airshed.operators.keys import DuplicateKeyError
 from airshed.plans import marts
-from airshed.storage.warehouse import Warehouse
+from airshed.storage.warehouse import LISTING_TASKS_KEY, MAX_LISTING_TASKS, Warehouse
 from rawdata import answer, body, write_folder
 
 T0 = dt.datetime(2024, 3, 2, 9, 0, tzinfo=dt.timezone.utc)
@@ -140,6 +141,30 @@ def test_views_serve_other_sessions_and_follow_the_refresh(spark, scratch):
             assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_many_day_folders_are_listed_with_few_tasks(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    days = spark.range(MAX_LISTING_TASKS + 20).selectExpr("date_add(DATE'2024-01-01', int(id)) AS date", "'01t' AS station_code", "double(id) AS value")
+    wh.replace("readings", days.coalesce(1), "run", partition_by=["date"])
+    wh.replace("stations", spark.createDataFrame([("01t", 1)], "station_code string, province_id long"), "run")
+    wh.replace("provinces", spark.createDataFrame([(1, 1)], "province_id long, region_id long"), "run")
+    wh.replace("levels", spark.createDataFrame([(1, 0, 50)], "level long, min long, max long"), "run")
+    wh.replace("burned_areas", spark.createDataFrame([(2024, 1, 2.5)], "year long, province_id long, burned_area double"), "run")
+    before = spark.conf.get(LISTING_TASKS_KEY)
+
+    group = "list-day-folders"
+    spark.sparkContext.setJobGroup(group, "list the day folders")
+    try:
+        rows = wh.read("readings")
+        create_views(wh, ["reading_calendar"], wh.select_sql("readings"), wh.select_sql("stations"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) == MAX_LISTING_TASKS
+    assert rows.count() == spark.table("reading_calendar").count() == MAX_LISTING_TASKS + 20
+    assert spark.conf.get(LISTING_TASKS_KEY) == before
+
+
 def test_rows_without_an_id_are_not_added_again(spark, scratch):
     data = write_folder(os.path.join(scratch, "data"), history=[("01-03-2024", "01t", "5")], provinces=[("1", "Bangkok", "1"), ("", "Nowhere", "1")])
     root = os.path.join(scratch, "warehouse")
