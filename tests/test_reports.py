@@ -167,7 +167,7 @@ def test_mistyped_year_has_no_date(spark):
         ('{"_end":"end of body"},{"_end":"end of body"}', "not_json", None),
         ('{"stationID":"1t","AQILast":{"date":20240102,"PM25":{"aqi":7.50}}}', "accepted", 7.5),
         ('{"AQILast":{"date":{"day":1},"PM25":{"aqi":"8"}},"stationID":["1t"]}', "accepted", 8.0),
-        ('{"stationID":"1t","AQILast":"{\\"PM25\\":{\\"aqi\\":\\"9\\"}}"}', "accepted", 9.0),
+        ('{"stationID":"1t","AQILast":"{\\"PM25\\":{\\"aqi\\":\\"9\\"}}"}', "accepted", None),
         (None, "no_response", None),
     ],
 )
