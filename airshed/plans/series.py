station_level_shifts: read the readings once

Symptom: Every station's monthly mean was derived twice from all readings and landed answers, and so was the table of stations.
Evidence: The plan joined the monthly means with totals of themselves. The two sides were pruned and filtered differently, so Spark could not share their shuffles: two stages read the same 3.5 million rows and wrote 32 MB each.
Fix: A station's usual level and its region's totals per month now come from windows over the monthly means, so there is no second copy to derive. Rows without a station code or date count as before.
Effect: at 1 GB of input CPU 1541 -> 1042 s, shuffle 2.12 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7816 -> 4959 s, shuffle 13.39 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 12.44 GB, longest task 80 -> 78 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1480 -> 939 s, shuffle 1.94 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.06 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,7 +10,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHIFTS = "station_code string, shift_month date, ratio_before double, ratio_after double"
@@ -32,14 +32,16 @@ def station_ratios(placed: DataFrame) -> DataFrame:
 
     A month is first taken relative to the station's own mean, so stations on busy roads count like others.
     """
-    known = placed.where(F.col("region_id").isNotNull() & F.col("value").isNotNull())
+    known = placed.where("region_id IS NOT NULL AND station_code IS NOT NULL AND value IS NOT NULL")
     monthly = known.groupBy("region_id", "station_code", month_start("date").alias("month")).agg(F.avg("value").alias("mean"))
-    usual = monthly.groupBy("station_code").agg(F.avg("mean").alias("_usual")).where(F.col("_usual") > 0)
-    relative = monthly.join(usual, "station_code").select("region_id", "station_code", "month", (F.col("mean") / F.col("_usual")).alias("r"))
-    region = relative.groupBy("region_id", "month").agg(F.sum("r").alias("_sum"), F.count("r").alias("_n"))
+    # Windows rather than joins with totals, which would derive all readings again.
+    usual = monthly.withColumn("_usual", F.avg("mean").over(Window.partitionBy("station_code"))).where("_usual > 0 AND month IS NOT NULL")
+    relative = usual.select("region_id", "station_code", "month", (F.col("mean") / F.col("_usual")).alias("r"))
+    region = Window.partitionBy("region_id", "month")
+    sums = relative.withColumns({"_sum": F.sum("r").over(region), "_n": F.count("r").over(region)})
     others = (F.col("_sum") - F.col("r")) / F.nullif(F.col("_n") - 1, F.lit(0))
     ratio = F.when((F.col("r") > 0) & (others > 0), F.ln(F.col("r") / others))
-    return relative.join(region, ["region_id", "month"]).select("station_code", "month", ratio.alias("x")).where(F.col("x").isNotNull())
+    return sums.select("station_code", "month", ratio.alias("x")).where(F.col("x").isNotNull())
 
 
 def best_cuts(x: np.ndarray, shortest: int, penalty: float) -> tuple[int, ...]:

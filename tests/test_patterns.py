@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -19,6 +20,18 @@ from airshed.plans.series import best_cuts, decompose
 PLACED = "station_code string, province_id long, date date, value double, region_id long"
 
 
+def reads(df):
+    """``df`` with a counter of the rows that are read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), read
+
+
 # Factors
 
 
@@ -102,6 +115,37 @@ def test_a_planted_jump_is_found_and_noise_gives_none(spark, factor):
         assert all(r.ratio_after < r.ratio_before for station, r in got.items() if station != "2t")
 
 
+def plain_ratios(rows):
+    """What each station's month is against the other stations of its region, with dictionaries."""
+    days, usual, relative = defaultdict(list), defaultdict(list), {}
+    for station, _, date, value, region in rows:
+        if None not in (station, value, region):
+            days[region, station, date and date.replace(day=1)].append(value)
+    for (_, station, _), values in days.items():
+        usual[station].append(np.mean(values))
+    for (region, station, month), values in days.items():
+        if month and np.mean(usual[station]) > 0:
+            relative[region, station, month] = np.mean(values) / np.mean(usual[station])
+    found = []
+    for (region, station, month), r in relative.items():
+        others = [o for (place, s, m), o in relative.items() if (place, m) == (region, month) and s != station]
+        if others and r > 0 and sum(others) > 0:
+            found.append((station, month, round(math.log(r / np.mean(others)), 9)))
+    return sorted(found)
+
+
+def test_ratios_read_the_readings_once_and_keep_odd_rows_apart(spark):
+    rows = [(s, 1, dt.date(2024, m, d), float(m + d * n), 1 + n // 3) for n, s in enumerate("abcdef") for m in (1, 2, 3) for d in (1, 2)]
+    # A repeated row, a station in two regions, one without a positive mean, one alone, and rows without code, date, value or region.
+    rows += [rows[0], ("a", 1, dt.date(2024, 1, 9), 7.0, 2), ("zero", 1, dt.date(2024, 1, 1), 0.0, 1), ("below", 1, dt.date(2024, 1, 1), -2.0, 1), ("alone", 1, dt.date(2024, 1, 1), 3.0, 3)]
+    rows += [(None, 1, dt.date(2024, 1, 1), 90.0, 1), ("b", 1, None, 70.0, 1), ("c", 1, None, 50.0, 1), ("b", 1, dt.date(2024, 1, 3), None, 1), ("b", None, dt.date(2024, 1, 3), 60.0, None)]
+    placed, read = reads(spark.createDataFrame(rows, PLACED))
+    got = series.station_ratios(placed).collect()
+    assert sorted((r.station_code, r.month, round(r.x, 9)) for r in got) == plain_ratios(rows)
+    assert read.value == len(rows)
+    assert series.station_ratios(spark.createDataFrame([], PLACED)).collect() == []
+
+
 # Seasons
 
 
