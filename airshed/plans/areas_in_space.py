haze_lead_lag: derive the daily means once

Symptom: The daily means per province were derived twice from all readings and landed answers, and so was the table of stations.
Evidence: The plan joined the daily means with a copy moved by one day. The copy was filtered differently, so Spark could not share the shuffles: two stages read the same 3.5 million rows and wrote 32 MB each.
Fix: The value of the day before now comes from a window over each province's days. Both sides of the join of provinces then start from one shared shuffle. Repeated days and rows without a date count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1332 -> 842 s, shuffle 1.84 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 7088 -> 3747 s, shuffle 13.62 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 12.44 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1232 -> 834 s, shuffle 2.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.06 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 447 MB.

@@ -77,9 +77,11 @@ def haze_lead_lag(daily: DataFrame, longest_lag: int = 5, fewest_days: int = 30)
     ``daily`` has province_id, date and avg_value. Pairs meet on days, and a day
     holds one row per province, so the rows grow with the days of the record.
     """
-    known = daily.where("province_id IS NOT NULL AND avg_value IS NOT NULL").select("province_id", day_number("date").alias("day"), "avg_value")
-    before = known.select("province_id", (F.col("day") + 1).alias("day"), F.col("avg_value").alias("_before"))
-    changes = known.join(before, ["province_id", "day"]).select("province_id", "day", (F.col("avg_value") - F.col("_before")).alias("change"))
+    known = daily.where("province_id IS NOT NULL AND date IS NOT NULL AND avg_value IS NOT NULL").select("province_id", day_number("date").alias("day"), "avg_value")
+    # A window rather than a join of the days with themselves, which would derive all readings again.
+    day_before = Window.partitionBy("province_id").orderBy("day").rangeBetween(-1, -1)
+    before = known.withColumn("_before", F.collect_list("avg_value").over(day_before)).withColumn("_before", F.explode("_before"))
+    changes = before.select("province_id", "day", (F.col("avg_value") - F.col("_before")).alias("change"))
     lags = F.explode(F.sequence(F.lit(0), F.lit(longest_lag))).alias("lag_days")
     sources = changes.select(F.col("province_id").alias("source_province_id"), F.col("day").alias("_day"), F.col("change").alias("_x"), lags)
     sources = sources.select("source_province_id", (F.col("_day") + F.col("lag_days")).alias("day"), "_x", "lag_days")

@@ -205,6 +205,37 @@ def test_haze_that_drifts_in_after_two_days(spark):
     assert found[2, 1].correlation < 0.5
 
 
+def plain_lead_lag(rows, longest_lag, fewest_days):
+    """The best lag of each pair of provinces, by comparing all changes with all others."""
+    known = [r for r in rows if None not in r]
+    changes = [(p, day, value - before) for p, day, value in known for q, earlier, before in known if p == q and (day - earlier).days == 1]
+    pairs = defaultdict(list)
+    for (source, since, x), (target, day, y) in itertools.product(changes, changes):
+        if source != target and 0 <= (day - since).days <= longest_lag:
+            pairs[source, target, (day - since).days].append((x, y))
+    best = {}
+    for (source, target, lag), both in sorted(pairs.items()):
+        x, y = np.array(both).T
+        if len(both) >= fewest_days and np.ptp(x) > 0 and np.ptp(y) > 0:
+            found = float(np.corrcoef(x, y)[0, 1])
+            if (source, target) not in best or found > best[source, target][1] + 1e-6:
+                best[source, target] = (lag, found, len(both))
+    return {pair: (lag, pytest.approx(found), n) for pair, (lag, found, n) in best.items()}
+
+
+def test_lead_lag_reads_the_days_once_and_keeps_odd_rows(spark):
+    rng = np.random.default_rng(11)
+    start = dt.date(2024, 2, 20)
+    rows = [(p, start + dt.timedelta(days=d), float(rng.uniform(5, 90))) for p in (1, 2, 3) for d in range(24) if (p + d) % 7]
+    # A repeated row, a second value of a day, a province that never varies, and rows without province, date or value.
+    rows += [rows[3], (1, rows[3][1], 44.0)] + [(4, start + dt.timedelta(days=d), 7.0) for d in range(24)]
+    rows += [(None, start, 5.0), (None, start + dt.timedelta(days=1), 9.0), (2, None, 5.0), (3, None, 8.0), (2, rows[0][1] + dt.timedelta(days=40), None)]
+    daily, read = reads(spark.createDataFrame(rows, "province_id long, date date, avg_value double"))
+    got = areas_in_space.haze_lead_lag(daily, 3, 5).collect()
+    assert {(r.source_province_id, r.target_province_id): (r.lag_days, r.correlation, r.day_count) for r in got} == plain_lead_lag(rows, 3, 5)
+    assert len(got) == 6 and read.value == len(rows)
+
+
 def test_panel_sums_the_readings_once(spark):
     summed = spark.sparkContext.accumulator(0)
 
