measure_effect_by_province: derive the monthly means once

Symptom: The monthly means per province were derived twice from all readings and landed answers, and so was the table of stations.
Evidence: The plan joined the monthly means with a copy moved by one year, and the changes with totals of themselves. The copies were pruned and filtered differently, so Spark could not share the shuffles: two stages read the same 3.5 million rows and wrote 32 MB each.
Fix: The mean of the year before and the region's totals now come from windows over the monthly means. haze_lead_lag takes its day before from the same new function. Repeated rows, rows without a date and provinces in two regions count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1242 -> 818 s, shuffle 2.08 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 369 -> 439 MB; at 6 GB of input CPU 6324 -> 3632 s, shuffle 13.09 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 12.44 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1178 -> 686 s, shuffle 1.53 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.06 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 439 -> 439 MB.

@@ -53,15 +53,26 @@ def hot_spots(side_by_side: DataFrame, centres: DataFrame, neighbours: int = 5,
     return burned.join(centres, "province_id").groupBy("year").applyInPandas(spots, SPOTS)
 
 
+def with_value_before(rows: DataFrame, series: list[str], step: str, value: str) -> DataFrame:
+    """Each row with the ``value`` one ``step`` earlier in its series as ``_before``; rows without one are left out.
+
+    A window rather than a join of the rows with themselves, which would derive
+    them twice. ``step`` is a whole number and never NULL. A row that meets
+    several earlier ones comes once for each.
+    """
+    earlier = Window.partitionBy(*series).orderBy(step).rangeBetween(-1, -1)
+    return rows.withColumn("_before", F.collect_list(value).over(earlier)).withColumn("_before", F.explode("_before"))
+
+
 def measure_effects(placed: DataFrame) -> DataFrame:
     """Per province and year, the change against the year before beyond that of the region's other provinces."""
-    known = with_year_month(placed.where("province_id IS NOT NULL AND region_id IS NOT NULL AND value IS NOT NULL"))
+    known = with_year_month(placed.where("province_id IS NOT NULL AND region_id IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL"))
     monthly = known.groupBy("region_id", "province_id", "year", "month").agg(F.avg("value").alias("mean"))
-    before = monthly.select("province_id", (F.col("year") + 1).alias("year"), "month", F.col("mean").alias("_before"))
-    changes = monthly.join(before, ["province_id", "year", "month"]).withColumn("change", F.col("mean") - F.col("_before"))
-    region = changes.groupBy("region_id", "year", "month").agg(F.sum("change").alias("_sum"), F.count("change").alias("_n")).where("_n > 1")
+    changes = with_value_before(monthly, ["province_id", "month"], "year", "mean").withColumn("change", F.col("mean") - F.col("_before"))
+    region = Window.partitionBy("region_id", "year", "month")
+    compared = changes.withColumns({"_sum": F.sum("change").over(region), "_n": F.count("change").over(region)}).where("_n > 1")
     others = (F.col("_sum") - F.col("change")) / (F.col("_n") - 1)
-    effects = changes.join(region, ["region_id", "year", "month"]).groupBy("province_id", "year").agg(
+    effects = compared.groupBy("province_id", "year").agg(
         F.count(F.lit(1)).alias("month_count"), F.avg("change").alias("own_change"), F.avg(others).alias("region_change")
     )
     effects = effects.withColumn("effect", F.col("own_change") - F.col("region_change")).withColumn("_size", F.abs("effect"))
@@ -78,10 +89,7 @@ def haze_lead_lag(daily: DataFrame, longest_lag: int = 5, fewest_days: int = 30)
     holds one row per province, so the rows grow with the days of the record.
     """
     known = daily.where("province_id IS NOT NULL AND date IS NOT NULL AND avg_value IS NOT NULL").select("province_id", day_number("date").alias("day"), "avg_value")
-    # A window rather than a join of the days with themselves, which would derive all readings again.
-    day_before = Window.partitionBy("province_id").orderBy("day").rangeBetween(-1, -1)
-    before = known.withColumn("_before", F.collect_list("avg_value").over(day_before)).withColumn("_before", F.explode("_before"))
-    changes = before.select("province_id", "day", (F.col("avg_value") - F.col("_before")).alias("change"))
+    changes = with_value_before(known, ["province_id"], "day", "avg_value").select("province_id", "day", (F.col("avg_value") - F.col("_before")).alias("change"))
     lags = F.explode(F.sequence(F.lit(0), F.lit(longest_lag))).alias("lag_days")
     sources = changes.select(F.col("province_id").alias("source_province_id"), F.col("day").alias("_day"), F.col("change").alias("_x"), lags)
     sources = sources.select("source_province_id", (F.col("_day") + F.col("lag_days")).alias("day"), "_x", "lag_days")

@@ -193,6 +193,35 @@ def test_effects_of_measures_by_hand(spark):
     assert got == {(1, 2021, 1, 10.0, 2.0, 8.0, 0.333333), (2, 2021, 1, 3.0, 5.5, -2.5, 1.0), (3, 2021, 1, 1.0, 6.5, -5.5, 0.666667)}
 
 
+def plain_effects(rows):
+    """Each province's yearly change beyond the rest of its region, with dictionaries."""
+    values = defaultdict(list)
+    for _, province, date, value, region in rows:
+        if None not in (province, date, value, region):
+            values[region, province, date.year, date.month].append(value)
+    means = {key: np.mean(found) for key, found in values.items()}
+    changes = [(r, p, y, m, now - then) for (r, p, y, m), now in means.items() for (_, q, z, n), then in means.items() if (p, y, m) == (q, z + 1, n)]
+    by_year = defaultdict(list)
+    for i, (region, province, year, month, change) in enumerate(changes):
+        others = [c[4] for j, c in enumerate(changes) if j != i and (c[0], c[2], c[3]) == (region, year, month)]
+        if others:
+            by_year[province, year].append((change, np.mean(others)))
+    return {key: (len(found), *(pytest.approx(float(v)) for v in np.mean(found, axis=0))) for key, found in by_year.items()}
+
+
+def test_effects_read_the_readings_once_and_keep_odd_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [("s", p, dt.date(y, m, d), float(rng.uniform(5, 90)), 1 + p // 4) for p in range(1, 7) for y in (2019, 2020, 2021, 2023) for m in (1, 2, 12) for d in (1, 8) if (p + y + m) % 5]
+    # A repeated row, a province in two regions, one alone in its region, and rows without province, date, value or region.
+    rows += [rows[0]] + [("s", 1, dt.date(y, 1, 5), float(y % 100), 2) for y in (2020, 2021)] + [("s", 9, dt.date(y, 1, 5), 4.0, 3) for y in (2020, 2021)]
+    rows += [("s", None, dt.date(2020, 1, 1), 5.0, 1), ("s", None, dt.date(2021, 1, 1), 5.0, 1), ("s", 1, None, 50.0, 1), ("s", 2, None, 60.0, 1), ("s", 2, dt.date(2022, 1, 1), None, 1), ("s", 3, dt.date(2022, 1, 1), 8.0, None)]
+    placed, read = reads(spark.createDataFrame(rows, PLACED))
+    got = areas_in_space.measure_effects(placed).collect()
+    assert len(got) > 8 and {(r.province_id, r.year): (r.month_count, r.own_change, r.region_change) for r in got} == plain_effects(rows)
+    assert read.value == len(rows)
+    assert areas_in_space.measure_effects(spark.createDataFrame([], PLACED)).collect() == []
+
+
 def test_haze_that_drifts_in_after_two_days(spark):
     rng = np.random.default_rng(6)
     haze = rng.uniform(10, 90, 80)
